@@ -210,7 +210,7 @@ KPI_SUMMARY_SQL = _with_prepared(
 FROM prepared"""
 )
 PRODUCT_UNITS_SQL = _with_prepared(
-    """SELECT Description, CAST(SUM(Quantity) AS BIGINT) AS Quantity
+    """SELECT Description, CAST(COALESCE(SUM(Quantity), 0) AS BIGINT) AS Quantity
 FROM prepared WHERE Description IS NOT NULL GROUP BY Description"""
 )
 TOP_PRODUCTS_BY_UNITS_SQL = _with_prepared(
