@@ -152,9 +152,8 @@ def with_quartile_scores(metrics: DataFrame, key: str = "CustomerID") -> DataFra
     )
     n = max(sizes.values()) if sizes else 0
     has_null_recency = n > 0 and metrics.where(F.col("Recency").isNull()).limit(1).count() > 0
-    edges: dict[int, list] = {i: [] for i in range(len(_METRICS))}
-    for row in sorted(picked, key=lambda r: (r["_metric"], r["_value"] is not None, r["_value"], r[key])):
-        edges[row["_metric"]].append((row["_value"], row[key]))
+    at_rank = {(row["_metric"], row["_rank"]): (row["_value"], row[key]) for row in picked}
+    edges = {i: [at_rank[(i, t)] for t in edges_of(sizes.get(i, 0))] for i in range(len(_METRICS))}
 
     def bucket(i: int) -> Column:
         value = F.col(_METRICS[i]).cast(_DEC)

@@ -118,8 +118,9 @@ def rows_at_ranks(
     """Order statistics: the rows at given ranks within each group.
 
     ``wanted`` maps a group value to a function ``n -> list of ranks``, where
-    ``n`` is the group's row count. Returns the selected rows (at most the
-    number of ranks asked for) and the row count of every group.
+    ``n`` is the group's row count. Returns the selected rows, each with its
+    rank in ``_rank`` (at most one row per rank asked for), and the row
+    count of every group.
     """
     rows, ranges = ranged_rows(df, order, group=group, partitions=partitions)
     sizes: dict = {}

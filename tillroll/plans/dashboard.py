@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.operators import approx
 from tillroll.operators import customers as cust
 from tillroll.operators import prepare as prep
 from tillroll.operators import quality
@@ -215,3 +216,21 @@ def new_and_returning_monthly(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def customer_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trends.customer_cohorts(prepared(spark, tables_dir))
+
+
+# Approximate answers ---------------------------------------------------------------
+
+def approx_customers_per_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_customers_per_country(prepared(spark, tables_dir))
+
+
+def approx_order_value_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_order_value_quantiles(prepared(spark, tables_dir))
+
+
+def approx_rfm_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_rfm_edges(cust.rfm_metrics(prepared(spark, tables_dir)))
+
+
+def approx_top_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_top_products(prepared(spark, tables_dir))
