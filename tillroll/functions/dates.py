@@ -15,47 +15,23 @@ _ISO_DATE = r"^(\d{4})-(\d{2})-(\d{2})$"
 def invoice_time(text: Column) -> Column:
     """Read ``M/d/yyyy H:mm[:ss]`` as TIMESTAMP_NTZ; NULL when it is not such a time.
 
-    Built from the text's parts with ``try_make_timestamp_ntz``, so the
-    value is wall-clock time and never passes through a time zone.
+    After one pattern check the date part is reordered to ``yyyy-M-d`` and the
+    text is cast, so the value is wall-clock time that never passes through a
+    time zone; impossible dates such as 2/30 give NULL.
     """
-
-    def part(i: int) -> Column:
-        return F.regexp_extract(text, _INVOICE_TIME, i)
-
-    seconds = F.when(part(6) == "", F.lit(0)).otherwise(part(6).cast("int"))
-    return F.when(
-        text.rlike(_INVOICE_TIME),
-        F.try_make_timestamp_ntz(
-            part(3).cast("int"),
-            part(1).cast("int"),
-            part(2).cast("int"),
-            part(4).cast("int"),
-            part(5).cast("int"),
-            seconds,
-        ),
-    )
+    reordered = F.regexp_replace(text, r"^(\d{1,2})/(\d{1,2})/(\d{4}) ", "$3-$1-$2 ")
+    return F.when(text.rlike(_INVOICE_TIME), reordered.try_cast("timestamp_ntz"))
 
 
 def invoice_time_or_fail(text: Column) -> Column:
     """Like :func:`invoice_time`, but text that is not an invoice time fails the job."""
-    parsed = invoice_time(text)
-    return F.when(text.isNull() | parsed.isNotNull(), parsed).otherwise(
-        F.raise_error(F.concat(F.lit("unreadable InvoiceDate: '"), text, F.lit("'"))).cast(
-            "timestamp_ntz"
-        )
-    )
+    failure = F.raise_error(F.concat(F.lit("unreadable InvoiceDate: '"), text, F.lit("'")))
+    return F.when(text.isNotNull(), F.coalesce(invoice_time(text), failure.cast("timestamp_ntz")))
 
 
 def iso_date(text: Column) -> Column:
     """DATE for text that is exactly ``yyyy-MM-dd`` naming a real day, else NULL."""
-
-    def part(i: int) -> Column:
-        return F.regexp_extract(text, _ISO_DATE, i).cast("int")
-
-    return F.when(
-        text.rlike(_ISO_DATE),
-        F.try_make_timestamp_ntz(part(1), part(2), part(3), F.lit(0), F.lit(0), F.lit(0)).cast("date"),
-    )
+    return F.when(text.rlike(_ISO_DATE), text.try_cast("date"))
 
 
 def elapsed_days(later: Column, earlier: Column) -> Column:

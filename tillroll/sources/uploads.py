@@ -99,17 +99,24 @@ def upload_validation(uploads: DataFrame) -> DataFrame:
     )
 
 
-def _typed_columns(where: Column) -> dict[str, Column]:
-    return {
-        "InvoiceNo": _named("InvoiceNo"),
-        "StockCode": _named("StockCode"),
-        "Description": _named("Description"),
-        "Quantity": whole_number(_named("Quantity"), where),
-        "InvoiceDate": _named("InvoiceDate"),
-        "UnitPrice": decimal_field(_named("UnitPrice"), where),
-        "CustomerID": whole_number(_named("CustomerID"), where),
-        "Country": _named("Country"),
-    }
+def _typed(raw: DataFrame, *keep: str) -> DataFrame:
+    """Type the named text fields: whole numbers, four-place prices; other columns stay text."""
+    where = _where()
+    return raw.select(
+        *keep,
+        "InvoiceNo",
+        "StockCode",
+        "Description",
+        whole_number(F.col("Quantity"), where).alias("Quantity"),
+        "InvoiceDate",
+        decimal_field(F.col("UnitPrice"), where).alias("UnitPrice"),
+        whole_number(F.col("CustomerID"), where).alias("CustomerID"),
+        "Country",
+    )
+
+
+def _named_fields(rows: DataFrame, *extra: Column) -> DataFrame:
+    return rows.select("upload_id", "line_no", *[_named(c).alias(c) for c in INVOICE_COLUMNS], *extra)
 
 
 def _where() -> Column:
@@ -126,8 +133,7 @@ def _with_status(uploads: DataFrame, keep) -> DataFrame:
 def scan_transactions(uploads: DataFrame) -> DataFrame:
     """Typed invoice lines of every readable upload; absent columns are NULL."""
     rows = _with_status(uploads, lambda s: s != UNREADABLE)
-    cols = _typed_columns(_where())
-    return rows.select("upload_id", "line_no", *[c.alias(n) for n, c in cols.items()])
+    return _typed(_named_fields(rows), "upload_id", "line_no")
 
 
 def prepare_uploads(uploads: DataFrame) -> DataFrame:
@@ -138,7 +144,6 @@ def prepare_uploads(uploads: DataFrame) -> DataFrame:
     text), then parse InvoiceDate and add TotalPrice.
     """
     rows = _with_status(uploads, lambda s: s == OK)
-    cols = _typed_columns(_where())
     extras = F.filter(
         F.zip_with(
             F.col("_header"),
@@ -147,9 +152,10 @@ def prepare_uploads(uploads: DataFrame) -> DataFrame:
         ),
         lambda x: ~F.array_contains(_required(), x["name"]),
     )
-    typed = rows.select("upload_id", *[c.alias(n) for n, c in cols.items()], extras.alias("_extra"))
+    typed = _typed(_named_fields(rows, extras.alias("_extra")), "upload_id", "line_no", "_extra")
     return (
-        typed.where(F.col("CustomerID").isNotNull())
+        typed.drop("line_no")
+        .where(F.col("CustomerID").isNotNull())
         .dropDuplicates()
         .drop("_extra")
         .withColumn("InvoiceDate", invoice_time_or_fail(F.col("InvoiceDate")))
