@@ -77,11 +77,11 @@ def test_trends(edge):
 
 
 def test_trend_ignores_session_time_zone(spark, edge):
-    before = trends.revenue_trend(edge, "hour").collect()
+    before = sorted(trends.revenue_trend(edge, "hour").collect())
     old = spark.conf.get("spark.sql.session.timeZone")
     try:
         spark.conf.set("spark.sql.session.timeZone", "America/New_York")
-        after = trends.revenue_trend(prep.prepare_lines(edge_lines(spark)), "hour").collect()
+        after = sorted(trends.revenue_trend(prep.prepare_lines(edge_lines(spark)), "hour").collect())
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
     assert before == after
