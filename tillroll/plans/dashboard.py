@@ -234,3 +234,23 @@ def approx_rfm_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_top_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx.approx_top_products(prepared(spark, tables_dir))
+
+
+# Customer models ------------------------------------------------------------------
+
+def rfm_kmeans_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tillroll.operators import models
+
+    return models.rfm_kmeans_segments(cust.rfm_metrics(prepared(spark, tables_dir)).checkpoint())
+
+
+def churn_propensity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tillroll.operators import models
+
+    return models.churn_propensity(prepared(spark, tables_dir).checkpoint())
+
+
+def clv_forecast_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tillroll.operators import models
+
+    return models.clv_forecast(prepared(spark, tables_dir).checkpoint())
