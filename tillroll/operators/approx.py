@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.sales import invoice_totals
+from tillroll.session import checkpoint_dir
 
 # Relative standard deviation of the distinct-count sketch.
 DISTINCT_RSD = 0.01
@@ -41,10 +42,12 @@ def approx_customers_per_country(
     is under ``exact_below`` are therefore counted exactly; only their lines
     are read again, and their distinct pairs are few.
     """
+    checkpoint_dir(prepared.sparkSession)
     named = prepared.where(F.col("Country").isNotNull()).select("Country", "CustomerID")
+    # one row per country; checkpointed so the lines are sketched once
     estimates = named.groupBy("Country").agg(
         F.approx_count_distinct("CustomerID", rsd).cast("double").alias("_estimate")
-    )
+    ).checkpoint()
     small = estimates.where(F.col("_estimate") < exact_below).select("Country")
     exact = (
         named.join(small, "Country", "left_semi")

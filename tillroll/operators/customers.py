@@ -63,10 +63,14 @@ def with_rfm_metrics(profile: DataFrame) -> DataFrame:
 
 
 def rfm_metrics(prepared: DataFrame) -> DataFrame:
-    """Per customer: Recency in days, Frequency (orders) and MonetaryValue."""
-    return with_rfm_metrics(customer_profile(prepared)).select(
-        "CustomerID", "Recency", "Frequency", "MonetaryValue"
-    )
+    """Per customer: Recency in days, Frequency (orders) and MonetaryValue.
+
+    The profile is checkpointed so the snapshot (its latest purchase) is
+    read from the checkpoint instead of aggregating the lines again.
+    """
+    checkpoint_dir(prepared.sparkSession)
+    profile = customer_profile(prepared).checkpoint()
+    return with_rfm_metrics(profile).select("CustomerID", "Recency", "Frequency", "MonetaryValue")
 
 
 def with_clv(profile: DataFrame, horizon_days: int = CLV_HORIZON_DAYS) -> DataFrame:
@@ -281,8 +285,9 @@ def customer_revenue_share(profile: DataFrame) -> DataFrame:
         [F.col("revenue").desc(), F.col("CustomerID").asc()],
         "revenue",
         total_name="_cumulative",
+        grand_name="_total",
     )
-    total = revenue.select(F.sum("revenue")).scalar().cast("double")
+    total = F.col("_total").cast("double")
     return ranked.select(
         "CustomerID",
         "revenue",

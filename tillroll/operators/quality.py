@@ -16,67 +16,47 @@ def _count_if(cond) -> F.Column:
 def line_quality_report(lines: DataFrame) -> DataFrame:
     """Rows, anonymous rows, exact repeats, prepared rows and doubtful prepared rows.
 
-    Repeats are counted with one grouping over all eight columns, so each
-    distinct line leaves a task as one row with its multiplicity.
+    One grouping over all eight columns gives every distinct line with its
+    number of copies; one more aggregate over those rows gives the report.
     """
-    named = lines.where(F.col("CustomerID").isNotNull())
-    distinct = named.groupBy(*INVOICE_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
-    prepared_stats = distinct.agg(
-        F.count(F.lit(1)).alias("prepared_rows"),
-        F.sum("_copies").alias("_named_rows"),
-        _count_if(invoice_time_or_fail(F.col("InvoiceDate")).isNull()).alias("undated_rows"),
-        _count_if(F.col("UnitPrice").isNull()).alias("unpriced_rows"),
-        _count_if(F.col("Quantity") < 0).alias("return_rows"),
-        _count_if(F.col("Description").isNull()).alias("no_description_rows"),
-        _count_if(F.col("Country").isNull()).alias("no_country_rows"),
-    )
-    totals = lines.agg(
-        F.count(F.lit(1)).alias("rows"),
-        _count_if(F.col("CustomerID").isNull()).alias("anonymous_rows"),
-    )
-    p = {c: prepared_stats.select(c).scalar() for c in prepared_stats.columns}
-    return totals.select(
-        "rows",
-        "anonymous_rows",
-        (F.coalesce(p["_named_rows"], F.lit(0)) - p["prepared_rows"]).cast("bigint").alias("duplicate_rows"),
-        *[
-            p[c].alias(c)
-            for c in (
-                "prepared_rows",
-                "undated_rows",
-                "unpriced_rows",
-                "return_rows",
-                "no_description_rows",
-                "no_country_rows",
-            )
-        ],
+    copies = lines.groupBy(*INVOICE_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
+    named = F.col("CustomerID").isNotNull()
+    n = F.col("_copies")
+    return copies.agg(
+        F.coalesce(F.sum(n), F.lit(0)).cast("bigint").alias("rows"),
+        F.coalesce(F.sum(F.when(~named, n)), F.lit(0)).cast("bigint").alias("anonymous_rows"),
+        (F.coalesce(F.sum(F.when(named, n - 1)), F.lit(0))).cast("bigint").alias("duplicate_rows"),
+        _count_if(named).alias("prepared_rows"),
+        _count_if(named & invoice_time_or_fail(F.col("InvoiceDate")).isNull()).alias("undated_rows"),
+        _count_if(named & F.col("UnitPrice").isNull()).alias("unpriced_rows"),
+        _count_if(named & (F.col("Quantity") < 0)).alias("return_rows"),
+        _count_if(named & F.col("Description").isNull()).alias("no_description_rows"),
+        _count_if(named & F.col("Country").isNull()).alias("no_country_rows"),
     )
 
 
 def sales_quality_report(sales: DataFrame) -> DataFrame:
-    """Rows dropped, filled, unranked, malformed and repeated in the daily sales."""
+    """Rows dropped, filled, unranked, malformed and repeated in the daily sales.
+
+    Grouping over all columns gives each distinct row with its copies, so
+    the report is one more aggregate over those rows.
+    """
+    copies = sales.groupBy(*sales.columns).agg(F.count(F.lit(1)).alias("_copies"))
     kept = F.col("date").isNotNull()
-    stats = sales.agg(
-        F.count(F.lit(1)).alias("rows"),
-        _count_if(~kept).alias("undated_rows"),
-        _count_if(kept).alias("kept_rows"),
-        _count_if(kept & F.col("quantity").isNull()).alias("filled_quantity_rows"),
-        _count_if(kept & F.col("revenue").isNull()).alias("filled_revenue_rows"),
-        _count_if(kept & F.col("product_id").isNull()).alias("unranked_rows"),
-        _count_if(kept & iso_date(F.col("date")).isNull()).alias("malformed_date_rows"),
-    )
-    distinct = sales.groupBy(*sales.columns).agg(F.count(F.lit(1)).alias("_copies")).agg(
-        F.count(F.lit(1)).alias("_distinct")
-    )
-    return stats.select(
-        "rows",
-        "undated_rows",
-        "kept_rows",
-        "filled_quantity_rows",
-        "filled_revenue_rows",
-        "unranked_rows",
-        "malformed_date_rows",
-        (F.col("rows") - distinct.select("_distinct").scalar()).cast("bigint").alias("repeated_rows"),
+    n = F.col("_copies")
+
+    def rows_where(cond):
+        return F.coalesce(F.sum(F.when(cond, n)), F.lit(0)).cast("bigint")
+
+    return copies.agg(
+        rows_where(F.lit(True)).alias("rows"),
+        rows_where(~kept).alias("undated_rows"),
+        rows_where(kept).alias("kept_rows"),
+        rows_where(kept & F.col("quantity").isNull()).alias("filled_quantity_rows"),
+        rows_where(kept & F.col("revenue").isNull()).alias("filled_revenue_rows"),
+        rows_where(kept & F.col("product_id").isNull()).alias("unranked_rows"),
+        rows_where(kept & iso_date(F.col("date")).isNull()).alias("malformed_date_rows"),
+        (rows_where(F.lit(True)) - F.count(F.lit(1))).cast("bigint").alias("repeated_rows"),
     )
 
 

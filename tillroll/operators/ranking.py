@@ -99,17 +99,24 @@ def running_total(
     value: str,
     rank_name: str = "rank",
     total_name: str = "running_total",
+    grand_name: str | None = None,
     partitions: int | None = None,
 ) -> DataFrame:
-    """Rank rows by ``order`` and add the running sum of ``value`` down that order."""
+    """Rank rows by ``order`` and add the running sum of ``value`` down that order.
+
+    With ``grand_name``, the sum of ``value`` over all rows is added as well,
+    taken from the per-range sums rather than from another pass.
+    """
     rows, ranges = ranged_rows(df, order, value=value, partitions=partitions)
     ranked = with_rank(rows, ranges.drop("_sum_before"), rank_name)
+    offsets = ranges.select(_PART, "_sum_before", F.sum("_sum").over(Window.partitionBy(F.lit(0))).alias("_grand"))
     within = Window.partitionBy(_PART).orderBy(_POS).rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        ranked.join(F.broadcast(ranges.select(_PART, "_sum_before")), _PART)
-        .withColumn(total_name, F.col("_sum_before") + F.sum(value).over(within))
-        .drop("_sum_before", _PART, _POS)
+    out = ranked.join(F.broadcast(offsets), _PART).withColumn(
+        total_name, F.col("_sum_before") + F.sum(value).over(within)
     )
+    if grand_name:
+        out = out.withColumnRenamed("_grand", grand_name)
+    return out.drop("_sum_before", "_grand", _PART, _POS)
 
 
 def rows_at_ranks(

@@ -25,9 +25,14 @@ def _revenue(col: str = "TotalPrice"):
 
 
 def kpis(prepared: DataFrame) -> DataFrame:
-    """One row: total revenue, distinct customers, distinct orders, revenue per order."""
-    return prepared.agg(
-        _revenue().alias("total_revenue"),
+    """One row: total revenue, distinct customers, distinct orders, revenue per order.
+
+    Lines are first summed per (invoice, customer), so the two distinct
+    counts work on one row per invoice instead of one per line.
+    """
+    per_invoice = prepared.groupBy("InvoiceNo", "CustomerID").agg(F.sum("TotalPrice").alias("_revenue"))
+    return per_invoice.agg(
+        F.coalesce(F.sum("_revenue"), _zero()).cast(_DEC).alias("total_revenue"),
         F.count_distinct("CustomerID").alias("total_customers"),
         F.count_distinct("InvoiceNo").alias("total_orders"),
     ).withColumn(

@@ -91,12 +91,25 @@ def period(freq: str) -> Period:
     return PERIODS[name]
 
 
-def calendar(starts: DataFrame, p: Period, column: str = "_start") -> DataFrame:
-    """Every period start from the smallest to the largest in ``starts[column]``."""
-    bounds = starts.agg(F.min(column).alias("_lo"), F.max(column).alias("_hi")).where(
-        F.col("_lo").isNotNull()
+def gap_filled(totals: DataFrame, p: Period, start: str, values: dict[str, Column]) -> DataFrame:
+    """One row per period from the first to the last start in ``totals``.
+
+    Each total row also emits the empty periods up to the next start, with
+    the ``values`` expressions' zero. ``totals`` holds one row per period
+    with data, so the window that finds the next start orders a table whose
+    size is set by the time span, not by the number of lines.
+    """
+    by_start = Window.orderBy(start)
+    with_next = totals.withColumn("_next", F.lead(start).over(by_start))
+    last_of_gap = F.coalesce(F.col("_next") - F.expr(p.step), F.col(start))
+    spread = with_next.select(
+        "*", F.explode(F.sequence(F.col(start), last_of_gap, F.expr(p.step))).alias("_period")
+    )
+    own = F.col("_period") == F.col(start)
+    return spread.select(
+        F.col("_period").alias(start),
+        *[F.when(own, F.col(name)).otherwise(zero).alias(name) for name, zero in values.items()],
     )
-    return bounds.select(F.explode(F.sequence("_lo", "_hi", F.expr(p.step))).alias(column))
 
 
 def revenue_trend(prepared: DataFrame, freq: str = "month") -> DataFrame:
@@ -105,16 +118,10 @@ def revenue_trend(prepared: DataFrame, freq: str = "month") -> DataFrame:
     totals = (
         prepared.where(F.col("InvoiceDate").isNotNull())
         .groupBy(p.start(F.col("InvoiceDate")).alias("_start"))
-        .agg(F.coalesce(F.sum("TotalPrice"), F.lit(0).cast(_DEC)).cast(_DEC).alias("_sum"))
-    )
-    return (
-        calendar(totals, p)
-        .join(totals, "_start", "left")
-        .select(
-            p.label(F.col("_start")).alias("InvoiceDate"),
-            F.coalesce("_sum", F.lit(0).cast(_DEC)).cast(_DEC).alias("TotalPrice"),
-        )
+        .agg(F.coalesce(F.sum("TotalPrice"), F.lit(0).cast(_DEC)).cast(_DEC).alias("TotalPrice"))
     )
+    filled = gap_filled(totals, p, "_start", {"TotalPrice": F.lit(0).cast(_DEC)})
+    return filled.select(p.label(F.col("_start")).alias("InvoiceDate"), "TotalPrice")
 
 
 def _month(ts: Column) -> Column:
@@ -132,15 +139,12 @@ def monthly_active_customers(prepared: DataFrame) -> DataFrame:
             F.coalesce(F.sum("TotalPrice"), F.lit(0).cast(_DEC)).cast(_DEC).alias("revenue"),
         )
     )
-    return (
-        calendar(totals, PERIODS["month_start"], "month")
-        .join(totals, "month", "left")
-        .select(
-            "month",
-            F.coalesce("active_customers", F.lit(0).cast("bigint")).alias("active_customers"),
-            F.coalesce("orders", F.lit(0).cast("bigint")).alias("orders"),
-            F.coalesce("revenue", F.lit(0).cast(_DEC)).cast(_DEC).alias("revenue"),
-        )
+    zero = F.lit(0).cast("bigint")
+    return gap_filled(
+        totals,
+        PERIODS["month_start"],
+        "month",
+        {"active_customers": zero, "orders": zero, "revenue": F.lit(0).cast(_DEC)},
     )
 
 
@@ -163,45 +167,47 @@ def new_and_returning_monthly(prepared: DataFrame) -> DataFrame:
         F.count(F.when(F.col("month") == F.col("first_month"), 1)).alias("new_customers"),
         F.count(F.when(F.col("month") > F.col("first_month"), 1)).alias("returning_customers"),
     )
-    return (
-        calendar(totals, PERIODS["month_start"], "month")
-        .join(totals, "month", "left")
-        .select(
-            "month",
-            F.coalesce("new_customers", F.lit(0).cast("bigint")).alias("new_customers"),
-            F.coalesce("returning_customers", F.lit(0).cast("bigint")).alias("returning_customers"),
-        )
+    zero = F.lit(0).cast("bigint")
+    return gap_filled(
+        totals, PERIODS["month_start"], "month", {"new_customers": zero, "returning_customers": zero}
     )
 
 
 def customer_cohorts(prepared: DataFrame) -> DataFrame:
-    """Retention by first-purchase month for every month offset up to the last month."""
+    """Retention by first-purchase month for every month offset up to the last month.
+
+    The counts per (cohort, offset) are a table of at most months-squared
+    rows; the windows below, including the one over all of it for the last
+    month, order only that table.
+    """
     months = _customer_months(prepared)
     offset = F.months_between("month", "first_month").cast("int")
     active = months.groupBy(F.col("first_month").alias("cohort"), offset.alias("month_offset")).agg(
         F.count(F.lit(1)).alias("active_customers")
     )
-    sizes = active.where(F.col("month_offset") == 0).select(
-        "cohort", F.col("active_customers").alias("cohort_size")
+    cohort = Window.partitionBy("cohort").orderBy("month_offset")
+    everything = Window.partitionBy(F.lit(0))
+    last = F.max(F.add_months(F.col("cohort"), F.col("month_offset"))).over(everything)
+    with_context = active.select(
+        "*",
+        F.first("active_customers").over(cohort).alias("cohort_size"),
+        F.lead("month_offset").over(cohort).alias("_next"),
+        F.months_between(last, F.col("cohort")).cast("int").alias("_span"),
     )
-    last = months.select(F.max("month")).scalar()
-    grid = sizes.select(
-        "cohort",
-        "cohort_size",
+    spread = with_context.select(
+        "*",
         F.explode(
-            F.sequence(F.lit(0), F.months_between(last, F.col("cohort")).cast("int"))
-        ).alias("month_offset"),
-    )
-    return (
-        grid.join(active, ["cohort", "month_offset"], "left")
-        .select(
-            "cohort",
-            "month_offset",
-            "cohort_size",
-            F.coalesce("active_customers", F.lit(0).cast("bigint")).alias("active_customers"),
-        )
-        .withColumn("retention", F.col("active_customers").cast("double") / F.col("cohort_size"))
+            F.sequence(F.col("month_offset"), F.coalesce(F.col("_next") - 1, F.col("_span")))
+        ).alias("_offset"),
     )
+    return spread.select(
+        "cohort",
+        F.col("_offset").alias("month_offset"),
+        "cohort_size",
+        F.when(F.col("_offset") == F.col("month_offset"), F.col("active_customers"))
+        .otherwise(F.lit(0).cast("bigint"))
+        .alias("active_customers"),
+    ).withColumn("retention", F.col("active_customers").cast("double") / F.col("cohort_size"))
 
 
 # Reference SQL (DuckDB): per period, how a time maps to its period start,
