@@ -104,12 +104,17 @@ def _reduce(counts: pd.Series, k: int) -> pd.Series:
 def _summaries(k: int):
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts = pd.Series(dtype="int64")
+        units = 0
         for batch in batches:
             if batch.empty:
                 continue
+            units += int(batch["Quantity"].sum())
             sums = batch.groupby("Description", sort=False)["Quantity"].sum()
             counts = _reduce(counts.add(sums, fill_value=0).astype("int64"), k)
-        yield pd.DataFrame({"Description": counts.index.astype(object), "count": counts.to_numpy(dtype="int64")})
+        out = pd.DataFrame({"Description": counts.index.astype(object), "count": counts.to_numpy(dtype="int64")})
+        # the task's total units ride along on a row without a description
+        total = pd.DataFrame({"Description": [None], "count": [units]})
+        yield pd.concat([out, total], ignore_index=True)
 
     return summarise
 
@@ -119,20 +124,26 @@ def approx_top_products(
 ) -> DataFrame:
     """Descriptions whose units sold (positive quantities) exceed about ``share`` of all units.
 
-    Each task summarises its lines in at most ``k`` counters; the summaries
-    are summed per description and reduced once more to ``k`` counters. An
-    estimate falls short of the true units by at most U/(k+1), U being all
-    units, so with ``share`` between 1/2 and 1 percent every description above
-    1% appears and none below 0.5% does.
+    One pass over the lines: each task summarises its lines in at most ``k``
+    counters and its total units; the summaries (at most k+1 rows per task)
+    are checkpointed, summed per description and reduced once more to ``k``
+    counters. An estimate falls short of the true units by at most U/(k+1),
+    U being all units, so with ``share`` between 1/2 and 1 percent every
+    description above 1% appears and none below 0.5% does.
     """
+    checkpoint_dir(prepared.sparkSession)
     sold = prepared.where((F.col("Quantity") > 0) & F.col("Description").isNotNull()).select(
         "Description", "Quantity"
     )
-    summaries = sold.mapInPandas(_summaries(k), "Description string, count bigint")
-    merged = summaries.groupBy("Description").agg(F.sum("count").alias("count"))
+    summaries = sold.mapInPandas(_summaries(k), "Description string, count bigint").checkpoint()
+    total = summaries.where(F.col("Description").isNull()).select(F.sum("count")).scalar()
+    merged = (
+        summaries.where(F.col("Description").isNotNull())
+        .groupBy("Description")
+        .agg(F.sum("count").alias("count"))
+    )
     cut = merged.orderBy(F.col("count").desc()).offset(k).limit(1).select("count")
     cut_value = F.coalesce(cut.scalar(), F.lit(0))
-    total = sold.select(F.sum("Quantity")).scalar()
     return (
         merged.withColumn("estimated_units", (F.col("count") - cut_value).cast("double"))
         .where(F.col("estimated_units") >= F.lit(share) * total)

@@ -21,8 +21,13 @@ def drop_anonymous(lines: DataFrame) -> DataFrame:
 
 
 def dedup_lines(lines: DataFrame) -> DataFrame:
-    """One of each set of lines equal in every column (NULL equals NULL)."""
-    return lines.dropDuplicates()
+    """One of each set of lines equal in every column (NULL equals NULL).
+
+    Exact repeats are rare, so combining rows before the shuffle would cost
+    a hash table per task and save almost nothing: rows are hash-partitioned
+    on all their columns first and de-duplicated after the shuffle.
+    """
+    return lines.repartition(*lines.columns).dropDuplicates()
 
 
 def parse_invoice_date(lines: DataFrame) -> DataFrame:

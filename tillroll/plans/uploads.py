@@ -32,9 +32,10 @@ def load_uploads(uploads: DataFrame, accepted_path: str, quarantine_path: str) -
 
     Returns the accepted prepared lines as stored.
     """
-    checked = up.upload_validation(uploads)
+    # one row per upload, stored once and used for both tables
+    checked = replace_path(up.upload_validation(uploads), f"{quarantine_path}_checked")
     replace_path(checked.where(F.col("status") != up.OK), quarantine_path)
-    return replace_path(up.prepare_uploads(uploads), accepted_path)
+    return replace_path(up.prepare_uploads(uploads, checked), accepted_path)
 
 
 def prepare_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -125,8 +125,9 @@ def _where() -> Column:
     )
 
 
-def _with_status(uploads: DataFrame, keep) -> DataFrame:
-    status = upload_validation(uploads).where(keep(F.col("status"))).select("upload_id")
+def _with_status(uploads: DataFrame, keep, validation: DataFrame | None = None) -> DataFrame:
+    checked = validation if validation is not None else upload_validation(uploads)
+    status = checked.where(keep(F.col("status"))).select("upload_id")
     return data_fields(uploads).join(status, "upload_id", "left_semi")
 
 
@@ -136,14 +137,15 @@ def scan_transactions(uploads: DataFrame) -> DataFrame:
     return _typed(_named_fields(rows), "upload_id", "line_no")
 
 
-def prepare_uploads(uploads: DataFrame) -> DataFrame:
+def prepare_uploads(uploads: DataFrame, validation: DataFrame | None = None) -> DataFrame:
     """Prepared invoice lines of the uploads that pass validation.
 
     Within each upload: drop lines without a customer, keep one of lines
     equal in every typed column (extra columns included, InvoiceDate as
-    text), then parse InvoiceDate and add TotalPrice.
+    text), then parse InvoiceDate and add TotalPrice. ``validation`` may pass
+    an already computed :func:`upload_validation`.
     """
-    rows = _with_status(uploads, lambda s: s == OK)
+    rows = _with_status(uploads, lambda s: s == OK, validation)
     extras = F.filter(
         F.zip_with(
             F.col("_header"),
