@@ -166,3 +166,48 @@ def prepare_uploads(uploads: DataFrame, validation: DataFrame | None = None) ->
             (F.col("Quantity").cast("decimal(20,0)") * F.col("UnitPrice")).cast("decimal(38,4)"),
         )
     )
+
+
+# Reference SQL (DuckDB) over ``upload_lines``. DuckDB cannot decode Latin-1,
+# but casting the bytes to text escapes only non-ASCII bytes and the double
+# quote (as \x22, put back below), which leaves every comma and quote in
+# place: enough to split fields and validate.
+_TOKENS = ", ".join(f"'{t}'" for t in ("", "NA", "N/A", "n/a", "<NA>", "#NA", "#N/A", "#N/A N/A", "NULL",
+                                         "null", "None", "NaN", "nan", "-NaN", "-nan", "1.#IND", "-1.#IND",
+                                         "1.#QNAN", "-1.#QNAN"))
+_REQUIRED_LIST = "[" + ", ".join(f"'{c}'" for c in INVOICE_COLUMNS) + "]"
+
+_SPLIT_CTE = f"""
+l AS (SELECT upload_id, line_no, replace(CAST(content AS VARCHAR), '\\x22', '"') AS line FROM upload_lines),
+f AS (SELECT upload_id, line_no, line,
+             list_transform(regexp_extract_all(line, '(?:^|,)("(?:[^"]|"")*"|[^,]*)', 1),
+                            lambda x: CASE WHEN len(x) >= 2 AND starts_with(x, '"') AND ends_with(x, '"')
+                                      THEN replace(x[2:-2], '""', '"') ELSE x END) AS fields
+      FROM l),
+h AS (SELECT upload_id, fields AS hdr,
+             list_filter({_REQUIRED_LIST}, lambda x: NOT list_contains(fields, x)) AS missing_columns
+      FROM f WHERE line_no = 1)
+"""
+
+MISSING_COLUMNS_SQL = f"WITH {_SPLIT_CTE} SELECT upload_id, missing_columns FROM h"
+
+UPLOAD_VALIDATION_SQL = f"""
+WITH {_SPLIT_CTE},
+d AS (SELECT f.upload_id, f.fields, h.hdr,
+             f.fields[list_position(h.hdr, 'CustomerID')] AS cid,
+             f.fields[list_position(h.hdr, 'InvoiceDate')] AS dt
+      FROM f JOIN h USING (upload_id) WHERE f.line_no > 1 AND f.line <> ''),
+v AS (SELECT upload_id, COUNT(*) AS data_lines,
+             bool_or(len(fields) > len(hdr)) AS too_long,
+             bool_or(cid IS NOT NULL AND cid NOT IN ({_TOKENS})
+                     AND dt IS NOT NULL AND dt NOT IN ({_TOKENS})
+                     AND (NOT regexp_full_match(dt, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}} [0-9]{{1,2}}:[0-9]{{2}}(:[0-9]{{2}})?')
+                          OR try_strptime(dt, ['%m/%d/%Y %H:%M', '%m/%d/%Y %H:%M:%S']) IS NULL)) AS bad_date
+      FROM d GROUP BY upload_id)
+SELECT h.upload_id,
+       CASE WHEN v.too_long THEN 'unreadable'
+            WHEN len(h.missing_columns) > 0 THEN 'missing_columns'
+            WHEN v.bad_date THEN 'bad_date' ELSE 'ok' END AS status,
+       h.missing_columns, COALESCE(v.data_lines, 0) AS data_lines
+FROM h LEFT JOIN v USING (upload_id)
+"""
