@@ -150,6 +150,44 @@ def description_variants(lines: DataFrame) -> DataFrame:
     )
 
 
+def product_return_rates(prepared: DataFrame) -> DataFrame:
+    """Per description as written: units sold, units returned and the share returned.
+
+    Sold units are positive quantities, returned units the negated negative
+    ones; return_rate is returned / sold, NULL when nothing was sold.
+    """
+    q = F.col("Quantity")
+    return (
+        prepared.where(F.col("Description").isNotNull())
+        .groupBy("Description")
+        .agg(
+            F.coalesce(F.sum(F.when(q > 0, q)), F.lit(0).cast("bigint")).alias("units_sold"),
+            F.coalesce(-F.sum(F.when(q < 0, q)), F.lit(0).cast("bigint")).alias("units_returned"),
+        )
+        .withColumn(
+            "return_rate",
+            F.when(F.col("units_sold") > 0, F.col("units_returned").cast("double") / F.col("units_sold")),
+        )
+    )
+
+
+def customer_country_spellings(prepared: DataFrame) -> DataFrame:
+    """Customers whose lines carry more than one Country text, with those texts sorted.
+
+    Country reports count such a customer once per spelling; this lists them
+    so the spellings can be fixed at the source.
+    """
+    return (
+        prepared.where(F.col("Country").isNotNull())
+        .select("CustomerID", "Country")
+        .distinct()
+        .groupBy("CustomerID")
+        .agg(F.array_sort(F.collect_list("Country")).alias("countries"))
+        .withColumn("spellings", F.size("countries").cast("bigint"))
+        .where(F.col("spellings") > 1)
+    )
+
+
 def product_revenue(cleaned_sales: DataFrame) -> DataFrame:
     """Revenue per non-null product_id."""
     return (
@@ -263,6 +301,20 @@ SELECT StockCode, CAST(COUNT(DISTINCT Description) AS BIGINT) AS variants,
 FROM invoice_lines WHERE StockCode IS NOT NULL
 GROUP BY StockCode HAVING COUNT(DISTINCT Description) >= 2
 """
+PRODUCT_RETURN_RATES_SQL = _with_prepared(
+    """SELECT Description,
+       CAST(COALESCE(SUM(CASE WHEN Quantity > 0 THEN Quantity END), 0) AS BIGINT) AS units_sold,
+       CAST(COALESCE(-SUM(CASE WHEN Quantity < 0 THEN Quantity END), 0) AS BIGINT) AS units_returned,
+       CASE WHEN COALESCE(SUM(CASE WHEN Quantity > 0 THEN Quantity END), 0) > 0
+            THEN COALESCE(-SUM(CASE WHEN Quantity < 0 THEN Quantity END), 0)
+                 / CAST(SUM(CASE WHEN Quantity > 0 THEN Quantity END) AS DOUBLE) END AS return_rate
+FROM prepared WHERE Description IS NOT NULL GROUP BY Description"""
+)
+CUSTOMER_COUNTRY_SPELLINGS_SQL = _with_prepared(
+    """SELECT CustomerID, list_sort(list(DISTINCT Country)) AS countries,
+       CAST(COUNT(DISTINCT Country) AS BIGINT) AS spellings
+FROM prepared WHERE Country IS NOT NULL GROUP BY CustomerID HAVING COUNT(DISTINCT Country) > 1"""
+)
 PRODUCT_REVENUE_SQL = _with_cleaned(
     """SELECT product_id, CAST(SUM(revenue) AS DECIMAL(38,4)) AS revenue
 FROM cleaned WHERE product_id IS NOT NULL GROUP BY product_id"""

@@ -99,6 +99,14 @@ def returns_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sales.returns_by_country(prepared(spark, tables_dir))
 
 
+def product_return_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sales.product_return_rates(prepared(spark, tables_dir))
+
+
+def customer_country_spellings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sales.customer_country_spellings(prepared(spark, tables_dir))
+
+
 def description_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sales.description_variants(invoice_lines(spark, tables_dir))
 
