@@ -211,3 +211,63 @@ SELECT h.upload_id,
        h.missing_columns, COALESCE(v.data_lines, 0) AS data_lines
 FROM h LEFT JOIN v USING (upload_id)
 """
+
+
+def _latin1_text_sql(blob: str) -> str:
+    """DuckDB expression decoding Latin-1 bytes: cast to text, then undo each ``\\xNN`` escape.
+
+    The cast escapes control bytes, bytes above 0x7F, the quotes and the
+    backslash; the backslash is restored last so no new escape appears.
+    """
+    escaped = [b for b in range(1, 256) if b < 0x20 or b >= 0x7F or b in (0x22, 0x27)]
+    expr = f"CAST({blob} AS VARCHAR)"
+    for b in escaped + [0x5C]:
+        expr = f"replace({expr}, '\\x{b:02X}', chr({b}))"
+    return expr
+
+
+def _tok(x: str) -> str:
+    return f"(CASE WHEN {x} IN ({_TOKENS}) THEN NULL ELSE {x} END)"
+
+
+def _field(name: str) -> str:
+    return _tok(f"fields[list_position(hdr, '{name}')]")
+
+
+_TYPED_COLUMNS_SQL = f"""
+{_field('InvoiceNo')} AS InvoiceNo, {_field('StockCode')} AS StockCode, {_field('Description')} AS Description,
+CAST(CAST({_field('Quantity')} AS DECIMAL(38,6)) AS BIGINT) AS Quantity, {_field('InvoiceDate')} AS InvoiceDate,
+CAST({_field('UnitPrice')} AS DECIMAL(18,4)) AS UnitPrice,
+CAST(CAST({_field('CustomerID')} AS DECIMAL(38,6)) AS BIGINT) AS CustomerID, {_field('Country')} AS Country
+"""
+
+_DECODED_SPLIT_CTE = _SPLIT_CTE.replace(
+    """replace(CAST(content AS VARCHAR), '\\x22', '"')""", _latin1_text_sql("content")
+)
+
+SCAN_TRANSACTIONS_SQL = f"""
+WITH {_DECODED_SPLIT_CTE},
+checked AS ({UPLOAD_VALIDATION_SQL}),
+d AS (SELECT f.upload_id, f.line_no, f.fields, h.hdr FROM f JOIN h USING (upload_id)
+      WHERE f.line_no > 1 AND f.line <> ''
+        AND f.upload_id IN (SELECT upload_id FROM checked WHERE status <> 'unreadable'))
+SELECT upload_id, line_no, {_TYPED_COLUMNS_SQL} FROM d
+"""
+
+PREPARE_TRANSACTIONS_SQL = f"""
+WITH {_DECODED_SPLIT_CTE},
+checked AS ({UPLOAD_VALIDATION_SQL}),
+d AS (SELECT f.upload_id, f.fields, h.hdr FROM f JOIN h USING (upload_id)
+      WHERE f.line_no > 1 AND f.line <> ''
+        AND f.upload_id IN (SELECT upload_id FROM checked WHERE status = 'ok')),
+typed AS (SELECT DISTINCT upload_id, {_TYPED_COLUMNS_SQL},
+                 list_transform(list_filter(range(1, len(hdr) + 1),
+                                            lambda i: NOT list_contains({_REQUIRED_LIST}, hdr[i])),
+                                lambda i: {_tok('fields[i]')}) AS extra
+          FROM d)
+SELECT upload_id, InvoiceNo, StockCode, Description, Quantity,
+       CAST(strptime(InvoiceDate, ['%m/%d/%Y %H:%M', '%m/%d/%Y %H:%M:%S']) AS TIMESTAMP) AS InvoiceDate,
+       UnitPrice, CustomerID, Country,
+       CAST(CAST(Quantity AS DECIMAL(20,0)) * UnitPrice AS DECIMAL(38,4)) AS TotalPrice
+FROM typed WHERE CustomerID IS NOT NULL
+"""
