@@ -33,3 +33,20 @@ def append_path(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
     """Append to the table stored at ``path`` (created when absent) and read it back."""
     df.write.mode("append").format(fmt).save(path)
     return df.sparkSession.read.format(fmt).load(path)
+
+
+def replace_jdbc(df: DataFrame, url: str, table: str, properties: dict | None = None) -> DataFrame:
+    """Replace a database table over JDBC and return it read back.
+
+    The source is analysed first, so a source that cannot be read fails
+    before the table is dropped.
+    """
+    df.schema
+    df.write.jdbc(url, table, mode="overwrite", properties=properties or {})
+    return df.sparkSession.read.jdbc(url, table, properties=properties or {})
+
+
+def append_jdbc(df: DataFrame, url: str, table: str, properties: dict | None = None) -> DataFrame:
+    """Append to a database table over JDBC, creating it when absent; return it read back."""
+    df.write.jdbc(url, table, mode="append", properties=properties or {})
+    return df.sparkSession.read.jdbc(url, table, properties=properties or {})

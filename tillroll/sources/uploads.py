@@ -40,6 +40,27 @@ def decoded_lines(uploads: DataFrame) -> DataFrame:
     )
 
 
+def read_upload_files(spark, path: str) -> DataFrame:
+    """Read a folder of uploaded CSV files into the line form the checks work on.
+
+    Each file is one upload: ``upload_id`` is the file name, ``line_no`` the
+    1-based line number and ``content`` the line's raw bytes. Files are read
+    whole as bytes (Latin-1 maps every byte to one character, so splitting
+    the decoded text on line ends and encoding it again is lossless).
+    """
+    files = spark.read.format("binaryFile").load(path).select(
+        F.col("_metadata.file_name").alias("upload_id"),
+        F.regexp_replace(F.decode("content", "ISO-8859-1"), r"\r?\n$", "").alias("_text"),
+    )
+    return files.select(
+        "upload_id", F.posexplode(F.split("_text", r"\r?\n", -1)).alias("_pos", "_line")
+    ).select(
+        "upload_id",
+        (F.col("_pos") + 1).cast("bigint").alias("line_no"),
+        F.encode("_line", "ISO-8859-1").alias("content"),
+    )
+
+
 def upload_headers(uploads: DataFrame) -> DataFrame:
     """One row per upload: its header names and the required names it lacks."""
     return (
