@@ -23,11 +23,11 @@ def drop_anonymous(lines: DataFrame) -> DataFrame:
 def dedup_lines(lines: DataFrame) -> DataFrame:
     """One of each set of lines equal in every column (NULL equals NULL).
 
-    Exact repeats are rare, so combining rows before the shuffle would cost
-    a hash table per task and save almost nothing: rows are hash-partitioned
-    on all their columns first and de-duplicated after the shuffle.
+    Each task collapses its own copies before the shuffle, so even a line
+    repeated millions of times leaves every task as one row and no reducer
+    receives the whole group.
     """
-    return lines.repartition(*lines.columns).dropDuplicates()
+    return lines.dropDuplicates()
 
 
 def parse_invoice_date(lines: DataFrame) -> DataFrame:
