@@ -39,3 +39,14 @@ def test_only_the_range_counts_meet_in_one_partition(spark):
         if "SinglePartition" in line:
             # the per-range counts: one row per range
             assert "HashAggregate(keys=[_range" in lines[i + 1]
+
+
+def test_dedup_combines_copies_before_the_shuffle(spark):
+    from tillroll.operators.prepare import dedup_lines
+
+    # one line repeated many times: each task must shrink it to one row before the exchange
+    copies = spark.range(0, 20000, numPartitions=8).select(F.lit("same").alias("a"), F.lit(1).alias("b"))
+    plan = dedup_lines(copies)._jdf.queryExecution().executedPlan().toString()
+    exchange_at = plan.index("Exchange hashpartitioning")
+    assert "HashAggregate" in plan[exchange_at:]
+    assert dedup_lines(copies).count() == 1

@@ -42,3 +42,10 @@ def prepare_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validate every upload, quarantine the rejected ones and prepare the rest."""
     base = work_dir(spark, "uploads")
     return load_uploads(upload_lines(spark, tables_dir), f"{base}/accepted", f"{base}/quarantine")
+
+
+def upload_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the upload load and return the rejected uploads as stored, with their reasons."""
+    base = work_dir(spark, "uploads")
+    load_uploads(upload_lines(spark, tables_dir), f"{base}/accepted", f"{base}/quarantine")
+    return spark.read.parquet(f"{base}/quarantine")

@@ -292,3 +292,5 @@ SELECT upload_id, InvoiceNo, StockCode, Description, Quantity,
        CAST(CAST(Quantity AS DECIMAL(20,0)) * UnitPrice AS DECIMAL(38,4)) AS TotalPrice
 FROM typed WHERE CustomerID IS NOT NULL
 """
+
+UPLOAD_QUARANTINE_SQL = f"SELECT * FROM ({UPLOAD_VALIDATION_SQL}) WHERE status <> 'ok'"
