@@ -142,3 +142,17 @@ def test_streams_resume_and_match_batch(spark, scratch_dir):
     assert sorted((r["date"], r["quantity"], r["revenue"]) for r in daily) == sorted(
         (r["date"], r["q"], r["r"]) for r in by_date.collect()
     )
+
+
+def test_file_summaries_stream_once_per_file(spark, scratch_dir):
+    files = _files(5)
+    names = sorted(files)
+    land, work = f"{scratch_dir}/landing", f"{scratch_dir}/work"
+    _land(land, {n: files[n] for n in names[:2]})
+    sales_feed.feed_file_summaries(spark, land, f"{work}/summary", f"{work}/ck", 1)
+    _land(land, {n: files[n] for n in names[2:]})
+    got = sales_feed.feed_file_summaries(spark, land, f"{work}/summary", f"{work}/ck", 1)
+    again = sales_feed.feed_file_summaries(spark, land, f"{work}/summary", f"{work}/ck", 1)
+    expected = feed.feed_file_summary(feed.read_sales_files(spark, land))
+    assert sorted(got.collect()) == sorted(expected.collect()) == sorted(again.collect())
+    assert got.count() == 5
