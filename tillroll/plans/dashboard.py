@@ -4,7 +4,6 @@ countries, customers, RFM segments, lifetime value and trends."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillroll.operators import approx
 from tillroll.operators import customers as cust
