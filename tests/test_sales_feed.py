@@ -156,3 +156,10 @@ def test_file_summaries_stream_once_per_file(spark, scratch_dir):
     expected = feed.feed_file_summary(feed.read_sales_files(spark, land))
     assert sorted(got.collect()) == sorted(expected.collect()) == sorted(again.collect())
     assert got.count() == 5
+
+
+def test_folder_rows_equal_parsed_lines(spark, scratch_dir):
+    _land(f"{scratch_dir}/in", {**_files(4), "edge.csv": EDGE_SALES, "other.csv": OTHER_ORDER})
+    direct = feed.read_sales_rows(spark, f"{scratch_dir}/in")
+    via_lines = feed.parse_sales_lines(feed.read_sales_files(spark, f"{scratch_dir}/in"))
+    assert sorted(direct.collect()) == sorted(via_lines.collect())
