@@ -19,14 +19,17 @@ from tillroll.sources.tables import read_daily_sales, read_feed_lines, table_pat
 
 
 def daily_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored daily sales, typed."""
     return read_daily_sales(spark, table_path(tables_dir, "daily_sales"))
 
 
 def feed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The landed sales files, line by line."""
     return read_feed_lines(spark, table_path(tables_dir, "sales_feed_lines"))
 
 
 def cleaned_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily sales as the load keeps them: dated rows, missing measures as zero."""
     return prep.clean_sales(daily_sales(spark, tables_dir))
 
 
@@ -39,18 +42,22 @@ def fill_measures(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def product_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue per product from the cleaned daily sales."""
     return sales.product_revenue(cleaned_sales(spark, tables_dir))
 
 
 def top_products_by_revenue(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
+    """The ``n`` products with the most revenue in the daily sales, ranked."""
     return sales.top_products_by_revenue(cleaned_sales(spark, tables_dir), n)
 
 
 def sales_daily_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, units and revenue per real sale date."""
     return sales.sales_daily_revenue(cleaned_sales(spark, tables_dir))
 
 
 def sales_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One-row report of dropped, filled, unranked, malformed and repeated sales rows."""
     return quality.sales_quality_report(daily_sales(spark, tables_dir))
 
 
@@ -60,10 +67,12 @@ def sink_append(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def scan_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed rows of every landed sales file, each bound by its own header."""
     return feed.parse_sales_lines(feed_lines(spark, tables_dir))
 
 
 def feed_file_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landed file: data lines, rows kept and revenue."""
     return feed.feed_file_summary(feed_lines(spark, tables_dir))
 
 

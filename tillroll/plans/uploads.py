@@ -12,18 +12,22 @@ from tillroll.sources.tables import read_upload_lines, table_path
 
 
 def upload_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The uploaded transaction files, line by line as bytes."""
     return read_upload_lines(spark, table_path(tables_dir, "upload_lines"))
 
 
 def missing_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per upload, the required columns its header lacks."""
     return up.missing_columns(upload_lines(spark, tables_dir))
 
 
 def upload_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per upload: whether it can be loaded, and why not."""
     return up.upload_validation(upload_lines(spark, tables_dir))
 
 
 def scan_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed invoice lines of every readable upload."""
     return up.scan_transactions(upload_lines(spark, tables_dir))
 
 
