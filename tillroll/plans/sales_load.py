@@ -34,10 +34,12 @@ def cleaned_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def drop_undated(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily sales rows that have a date; malformed date text is kept."""
     return prep.drop_undated(daily_sales(spark, tables_dir))
 
 
 def fill_measures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily sales with missing quantity and revenue set to zero."""
     return prep.fill_measures(daily_sales(spark, tables_dir))
 
 
