@@ -131,6 +131,7 @@ def rows_at_ranks(
     """
     rows, ranges = ranged_rows(df, order, group=group, partitions=partitions)
     sizes: dict = {}
+    # one row per range and group: bounded by the number of ranges, not the data
     for r in ranges.select(group, "_n").collect():
         sizes[r[group]] = sizes.get(r[group], 0) + r["_n"]
     targets = [(g, k) for g, pick in wanted.items() if sizes.get(g) for k in pick(sizes[g])]
@@ -139,6 +140,7 @@ def rows_at_ranks(
     cond = F.lit(False)
     for g, k in targets:
         cond = cond | ((F.col(group) == F.lit(g)) & (F.col("_rank") == F.lit(k)))
+    # at most one row per requested rank
     picked = with_rank(rows, ranges, "_rank", group=group).where(cond).drop(_PART, _POS).collect()
     return picked, sizes
 
