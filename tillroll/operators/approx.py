@@ -11,9 +11,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -92,29 +89,36 @@ def approx_rfm_edges(metrics: DataFrame, accuracy: int = RFM_EDGE_ACCURACY) -> D
     )
 
 
-def _reduce(counts: pd.Series, k: int) -> pd.Series:
-    """Misra-Gries reduction: subtract the (k+1)-th largest count, keep what stays positive."""
-    if len(counts) <= k:
-        return counts
-    cut = counts.nlargest(k + 1).iloc[-1]
-    reduced = counts - cut
-    return reduced[reduced > 0]
+def _summaries(k: int):
+    """The per-task Misra-Gries function for ``mapInPandas``.
+
+    It is built here as a closure that refers to nothing in this package, so
+    Spark ships it to the Python workers by value and they need only pandas.
+    """
+
+    def summarise(batches):
+        import pandas
 
+        def reduce(counts):
+            # Misra-Gries: subtract the (k+1)-th largest count, keep what stays positive
+            if len(counts) <= k:
+                return counts
+            cut = counts.nlargest(k + 1).iloc[-1]
+            reduced = counts - cut
+            return reduced[reduced > 0]
 
-def _summaries(k: int):
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = pd.Series(dtype="int64")
+        counts = pandas.Series(dtype="int64")
         units = 0
         for batch in batches:
             if batch.empty:
                 continue
             units += int(batch["Quantity"].sum())
             sums = batch.groupby("Description", sort=False)["Quantity"].sum()
-            counts = _reduce(counts.add(sums, fill_value=0).astype("int64"), k)
-        out = pd.DataFrame({"Description": counts.index.astype(object), "count": counts.to_numpy(dtype="int64")})
+            counts = reduce(counts.add(sums, fill_value=0).astype("int64"))
+        out = pandas.DataFrame({"Description": counts.index.astype(object), "count": counts.to_numpy(dtype="int64")})
         # the task's total units ride along on a row without a description
-        total = pd.DataFrame({"Description": [None], "count": [units]})
-        yield pd.concat([out, total], ignore_index=True)
+        total = pandas.DataFrame({"Description": [None], "count": [units]})
+        yield pandas.concat([out, total], ignore_index=True)
 
     return summarise
 
