@@ -60,3 +60,31 @@ def test_heavy_hitters(spark, prepared):
             assert d not in got
     for d, est in got.items():
         assert abs(est - exact[d]) <= bound
+
+
+def test_task_function_needs_only_pandas(tmp_path):
+    import os
+    import subprocess
+    import sys
+
+    from pyspark import cloudpickle
+
+    from tillroll.operators.approx import _summaries
+
+    blob = tmp_path / "summarise.pkl"
+    blob.write_bytes(cloudpickle.dumps(_summaries(2)))
+    script = (
+        "import pickle, pandas, sys\n"
+        "f = pickle.load(open(sys.argv[1], 'rb'))\n"
+        "batch = pandas.DataFrame({'Description': ['a', 'b', 'a', 'c'], 'Quantity': [5, 1, 4, 1]})\n"
+        "out = next(f(iter([batch])))\n"
+        "print(int(out['count'].sum()), sorted(d for d in out['Description'] if d is not None))\n"
+    )
+    env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
+    done = subprocess.run(
+        [sys.executable, "-c", script, str(blob)], cwd=tmp_path, env=env, capture_output=True, text=True, timeout=120
+    )
+    assert done.returncode == 0, done.stderr
+    # with two counters the third-largest count (1) is subtracted: only 'a' stays, at 8;
+    # the task's 11 units ride along on the row without a description
+    assert done.stdout.split() == ["19", "['a']"]
