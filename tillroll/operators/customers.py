@@ -297,17 +297,22 @@ def customer_revenue_share(profile: DataFrame) -> DataFrame:
     )
 
 
-def clv_histogram(customers: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
-    """Customers per CLV range in ``bins`` equal bins over [min, max], empty bins included."""
-    valued = customers.where(F.col("clv").isNotNull()).select("clv")
-    lo = valued.select(F.min("clv")).scalar()
-    hi = valued.select(F.max("clv")).scalar()
+def equal_bins(values: DataFrame, column: str, bins: int = HISTOGRAM_BINS) -> DataFrame:
+    """Rows per range of ``column`` in ``bins`` equal bins over [min, max], empty bins included.
+
+    Columns: bin (1..bins), bin_start, bin_end, count. The maximum falls in
+    the last bin; if all values are equal everyone is in bin 1 and all edges
+    equal that value. NULLs are left out; no rows when nothing is left.
+    """
+    valued = values.where(F.col(column).isNotNull()).select(F.col(column).cast("double").alias("_v"))
+    lo = valued.select(F.min("_v")).scalar()
+    hi = valued.select(F.max("_v")).scalar()
     width = (hi - lo) / F.lit(float(bins))
     bin_of = F.when(hi == lo, F.lit(1)).otherwise(
-        F.least(F.floor((F.col("clv") - lo) * F.lit(float(bins)) / (hi - lo)) + 1, F.lit(bins))
+        F.least(F.floor((F.col("_v") - lo) * F.lit(float(bins)) / (hi - lo)) + 1, F.lit(bins))
     )
     counts = valued.groupBy(bin_of.cast("int").alias("bin")).agg(F.count(F.lit(1)).alias("count"))
-    spark = customers.sparkSession
+    spark = values.sparkSession
     edges = (
         spark.range(1, bins + 1)
         .select(F.col("id").cast("int").alias("bin"))
@@ -326,6 +331,11 @@ def clv_histogram(customers: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame
     )
 
 
+def clv_histogram(customers: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
+    """Customers per CLV range in ``bins`` equal bins over [min, max], empty bins included."""
+    return equal_bins(customers, "clv", bins)
+
+
 # Reference SQL (DuckDB) over ``invoice_lines``; each reads the prepared lines
 # as the CTE ``prepared`` and uses epoch arithmetic and rank edges rather
 # than the Spark formulation above.

@@ -7,7 +7,7 @@ country or product can fall short of the overall revenue.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import iso_date
@@ -188,6 +188,41 @@ def customer_country_spellings(prepared: DataFrame) -> DataFrame:
     )
 
 
+def invoice_value_histogram(prepared: DataFrame, bins: int = 50) -> DataFrame:
+    """Invoices per value range in equal bins, for pricing and shipping thresholds."""
+    from tillroll.operators.customers import equal_bins
+
+    return equal_bins(invoice_totals(prepared), "revenue", bins)
+
+
+def stock_code_revenue(prepared: DataFrame) -> DataFrame:
+    """Revenue and net units per StockCode, named by its most frequent description.
+
+    Ranking by stock code is immune to spelling variants of a description.
+    The name is the description on the most lines (ties by binary text order);
+    the window orders only one stock code's distinct descriptions.
+    """
+    coded = prepared.where(F.col("StockCode").isNotNull())
+    totals = coded.groupBy("StockCode").agg(
+        F.coalesce(F.sum("Quantity"), F.lit(0).cast("bigint")).alias("units"),
+        _revenue().alias("revenue"),
+    )
+    names = (
+        coded.where(F.col("Description").isNotNull())
+        .groupBy("StockCode", "Description")
+        .agg(F.count(F.lit(1)).alias("_lines"))
+        .withColumn(
+            "_pick",
+            F.row_number().over(
+                Window.partitionBy("StockCode").orderBy(F.col("_lines").desc(), F.col("Description").asc())
+            ),
+        )
+        .where(F.col("_pick") == 1)
+        .select("StockCode", "Description")
+    )
+    return totals.join(names, "StockCode", "left").select("StockCode", "Description", "units", "revenue")
+
+
 def product_revenue(cleaned_sales: DataFrame) -> DataFrame:
     """Revenue per non-null product_id."""
     return (
@@ -315,6 +350,32 @@ CUSTOMER_COUNTRY_SPELLINGS_SQL = _with_prepared(
        CAST(COUNT(DISTINCT Country) AS BIGINT) AS spellings
 FROM prepared WHERE Country IS NOT NULL GROUP BY CustomerID HAVING COUNT(DISTINCT Country) > 1"""
 )
+STOCK_CODE_REVENUE_SQL = _with_prepared(
+    """, names AS (
+  SELECT StockCode, Description FROM (
+    SELECT StockCode, Description,
+           ROW_NUMBER() OVER (PARTITION BY StockCode ORDER BY COUNT(*) DESC, Description) AS pick
+    FROM prepared WHERE StockCode IS NOT NULL AND Description IS NOT NULL
+    GROUP BY StockCode, Description) WHERE pick = 1)
+SELECT t.StockCode, n.Description, t.units, t.revenue
+FROM (SELECT StockCode, CAST(COALESCE(SUM(Quantity), 0) AS BIGINT) AS units,
+             CAST(COALESCE(SUM(TotalPrice), 0) AS DECIMAL(38,4)) AS revenue
+      FROM prepared WHERE StockCode IS NOT NULL GROUP BY StockCode) t
+LEFT JOIN names n USING (StockCode)"""
+)
+INVOICE_VALUE_HISTOGRAM_SQL = _with_prepared(
+    """, valued AS (
+  SELECT CAST(COALESCE(SUM(TotalPrice), 0) AS DECIMAL(38,4)) AS v
+  FROM prepared WHERE InvoiceNo IS NOT NULL GROUP BY InvoiceNo),
+b AS (SELECT MIN(CAST(v AS DOUBLE)) AS lo, MAX(CAST(v AS DOUBLE)) AS hi, COUNT(*) AS n FROM valued),
+binned AS (SELECT CASE WHEN b.hi = b.lo THEN 1
+                       ELSE LEAST(CAST(FLOOR((CAST(x.v AS DOUBLE) - b.lo) * 50 / (b.hi - b.lo)) AS INTEGER) + 1, 50) END AS bin
+           FROM valued x, b)
+SELECT CAST(g.bin AS INTEGER) AS bin, b.lo + (g.bin - 1) * ((b.hi - b.lo) / 50) AS bin_start,
+       b.lo + g.bin * ((b.hi - b.lo) / 50) AS bin_end,
+       (SELECT COUNT(*) FROM binned WHERE binned.bin = g.bin) AS count
+FROM (SELECT range AS bin FROM range(1, 51)) g, b WHERE b.n > 0"""
+)
 PRODUCT_REVENUE_SQL = _with_cleaned(
     """SELECT product_id, CAST(SUM(revenue) AS DECIMAL(38,4)) AS revenue
 FROM cleaned WHERE product_id IS NOT NULL GROUP BY product_id"""

@@ -120,6 +120,16 @@ def customer_country_spellings(spark: SparkSession, tables_dir: str) -> DataFram
     return sales.customer_country_spellings(prepared(spark, tables_dir))
 
 
+def stock_code_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue and units per stock code, named by its most frequent description."""
+    return sales.stock_code_revenue(prepared(spark, tables_dir))
+
+
+def invoice_value_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Invoices per value range in 50 equal bins."""
+    return sales.invoice_value_histogram(prepared(spark, tables_dir))
+
+
 def description_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stock codes sold under several descriptions, checked before ranking products by description."""
     return sales.description_variants(invoice_lines(spark, tables_dir))
