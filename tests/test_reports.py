@@ -29,3 +29,13 @@ def test_command_line_lists_the_jobs():
     for expected in ("rfm_segments", "sales_etl", "prepare_transactions", "report_tables", "trend_weekly"):
         assert expected in names
     assert "prepared" in names and "invoice_lines" in names
+
+
+def test_command_line_runs_a_job(spark, scratch_dir, capsys):
+    from tests.conftest import data_dir
+    from tillroll.__main__ import main
+
+    assert main(["kpi_summary", data_dir("sf0.001"), "--show", "1"]) == 0
+    assert "total_revenue" in capsys.readouterr().out
+    assert main(["trend_monthly", data_dir("sf0.001"), "--out", f"{scratch_dir}/monthly"]) == 0
+    assert spark.read.parquet(f"{scratch_dir}/monthly").count() > 0
