@@ -29,15 +29,19 @@ def _zero():
     return F.lit(0).cast(_DEC)
 
 
-def customer_profile(prepared: DataFrame) -> DataFrame:
-    """Per customer: distinct invoices, net units, revenue, first and last purchase."""
-    return prepared.groupBy("CustomerID").agg(
+def _profile_aggregates() -> list[Column]:
+    return [
         F.count_distinct("InvoiceNo").alias("total_transactions"),
         F.coalesce(F.sum("Quantity"), F.lit(0).cast("bigint")).alias("total_products"),
         F.coalesce(F.sum("TotalPrice"), _zero()).cast(_DEC).alias("total_revenue"),
         F.min("InvoiceDate").alias("first_purchase_date"),
         F.max("InvoiceDate").alias("last_purchase_date"),
-    )
+    ]
+
+
+def customer_profile(prepared: DataFrame) -> DataFrame:
+    """Per customer: distinct invoices, net units, revenue, first and last purchase."""
+    return prepared.groupBy("CustomerID").agg(*_profile_aggregates())
 
 
 def snapshot_date(prepared: DataFrame) -> DataFrame:
@@ -193,11 +197,16 @@ def customer_table(prepared: DataFrame) -> DataFrame:
     """Every per-customer measure in one checkpointed table.
 
     Profile, RFM metrics, scores, segment and CLV columns, one row per
-    CustomerID. The aggregate over the lines runs once; everything after it
-    reads the checkpoint.
+    CustomerID, plus ``countries``: the Country texts on the customer's lines
+    (a handful per customer). The aggregate over the lines runs once;
+    everything after it reads the checkpoint.
     """
     checkpoint_dir(prepared.sparkSession)
-    profile = customer_profile(prepared).checkpoint()
+    profile = (
+        prepared.groupBy("CustomerID")
+        .agg(*_profile_aggregates(), F.collect_set("Country").alias("countries"))
+        .checkpoint()
+    )
     metrics = with_clv(with_rfm_metrics(profile))
     return with_segments(with_quartile_scores(metrics))
 
@@ -267,11 +276,10 @@ def clv_by_segment(customers: DataFrame) -> DataFrame:
     )
 
 
-def country_segment_mix(prepared: DataFrame, segments: DataFrame) -> DataFrame:
-    """Distinct customers per (Country as written, Segment)."""
-    pairs = prepared.where(F.col("Country").isNotNull()).select("Country", "CustomerID").distinct()
+def country_segment_mix(customers: DataFrame) -> DataFrame:
+    """Distinct customers per (Country as written, Segment), from the customer table alone."""
     return (
-        pairs.join(segments.select("CustomerID", "Segment"), "CustomerID")
+        customers.select("Segment", F.explode("countries").alias("Country"))
         .groupBy("Country", "Segment")
         .agg(F.count(F.lit(1)).alias("customers"))
     )

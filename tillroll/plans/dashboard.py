@@ -205,8 +205,7 @@ def clv_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def country_segment_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct customers per country and RFM segment."""
-    lines = prepared(spark, tables_dir)
-    return cust.country_segment_mix(lines, cust.customer_table(lines))
+    return cust.country_segment_mix(customers(spark, tables_dir))
 
 
 def customer_revenue_share(spark: SparkSession, tables_dir: str) -> DataFrame:
