@@ -10,15 +10,11 @@ from pathlib import Path
 
 import duckdb
 
-TABLES = ("invoice_lines", "daily_sales", "sales_feed_lines", "upload_lines")
-
 
 def duckdb_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
-    for name in TABLES:
-        path = Path(tables_dir) / f"{name}.parquet"
-        if path.exists():
-            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    for path in Path(tables_dir).glob("*.parquet"):
+        con.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{path}')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
     return cols, cur.fetchall()
