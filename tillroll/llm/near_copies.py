@@ -23,6 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.llm.batches import text_slices
 from tillroll.llm.components import connected_components
 from tillroll.llm.membership import key_filter, probe
 from tillroll.llm.store import read_table, stored
@@ -31,7 +32,6 @@ BANDS, ROWS = 32, 6  # at a similarity of 0.8, one pair in 17,000 shares no band
 BASE, RATE, LEVELS = 1.001, 20.0, 65534  # of the registers
 MARGIN = 0.15  # five standard errors below the threshold
 BLOCK = 512  # documents of a neighbourhood that are compared with another such block
-CHUNK = 1 << 20  # characters whose words are held at once
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -86,24 +86,12 @@ def _band_keys(sketches: np.ndarray) -> np.ndarray:
     return _mixed(keys).view(np.int64)
 
 
-def _chunks(texts: pd.Series) -> Iterator[slice]:
-    """Slices of a batch with about CHUNK characters, so that long texts do not pile up."""
-    start, size = 0, 0
-    for i, text in enumerate(texts):
-        size += len(text or "")
-        if size >= CHUNK:
-            yield slice(start, i + 1)
-            start, size = i + 1, 0
-    if start < len(texts):
-        yield slice(start, len(texts))
-
-
 def sketch_documents(docs: DataFrame, words: int) -> DataFrame:
     """(doc_id, n_shingles, set_a, set_b, bands); equal sets have equal set_a and set_b."""
 
     def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for part in _chunks(batch["text"]):
+            for part in text_slices(batch["text"]):
                 sets = shingle_sets(batch["text"].iloc[part].tolist(), words)
                 filled = [i for i, s in enumerate(sets) if len(s)]
                 bands: list = [[] for _ in sets]
@@ -203,7 +191,7 @@ def near_copy_links(docs: DataFrame, classes: DataFrame, words: int, similarity:
     grouped = places.join(texts, F.col("id") == F.col("doc_id")).select("component", "first", "second", "id", "text")
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
-        sets = [s for part in _chunks(group["text"]) for s in shingle_sets(group["text"].iloc[part].tolist(), words)]
+        sets = [s for part in text_slices(group["text"]) for s in shingle_sets(group["text"].iloc[part].tolist(), words)]
         filled = [i for i, s in enumerate(sets) if len(s)]
         ids = group["id"].to_numpy()[filled]
         links = confirmed_links([sets[i] for i in filled], similarity)
