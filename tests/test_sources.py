@@ -1,10 +1,18 @@
-"""Reading upload files from a folder, and the JDBC sinks on an in-process database."""
+"""Reading uploads and their fields, storing tables, and failing on bad values."""
 
+import csv
 import os
 
+import pytest
+from pyspark.sql import functions as F
+
 from tests.fixtures import EDGE_CSV
+from tillroll.functions.csv import csv_fields
+from tillroll.functions.numbers import whole_number
+from tillroll.operators.prepare import prepare_lines
+from tillroll.operators.sales import kpis
 from tillroll.sources import uploads as up
-from tillroll.sources.sinks import append_jdbc, replace_jdbc
+from tillroll.sources.sinks import append_table, replace_path, replace_table
 
 
 def test_upload_files_from_folder(spark, scratch_dir):
@@ -23,10 +31,41 @@ def test_upload_files_from_folder(spark, scratch_dir):
     assert {r["Description"] for r in prepared} >= {"CAFÉ SET", 'LAMP, 12" TALL'}
 
 
-def test_jdbc_replace_and_append(spark):
-    url = "jdbc:derby:memory:tillroll_sinks;create=true"
-    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
-    rows = spark.createDataFrame([(1, "a"), (2, "b")], "id int, name string")
-    assert replace_jdbc(rows, url, "SALES", props).count() == 2
-    assert replace_jdbc(rows, url, "SALES", props).count() == 2
-    assert append_jdbc(rows, url, "SALES", props).count() == 4
+def test_failed_replacement_keeps_the_old_table(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "replaced")
+    replace_path(spark.range(3), path)
+    with pytest.raises(Exception, match="bad line"):
+        replace_path(spark.range(5).select(F.when(F.col("id") < 4, F.col("id")).otherwise(F.raise_error(F.lit("bad line"))).alias("id")), path)
+    assert spark.read.parquet(path).count() == 3
+    assert replace_path(spark.range(4), path).count() == 4
+
+
+def test_named_tables_are_replaced_and_appended_to(spark):
+    name = "sinks_test_sales"
+    assert replace_table(spark.range(2), name).count() == 2
+    assert replace_table(spark.table(name).filter("id > 0"), name).count() == 1
+    assert append_table(spark.range(2), name).count() == 3
+
+
+def test_csv_fields_as_the_csv_module_reads_them(spark):
+    lines = [",85123A,MUG,6", ",,,", 'a,"b,c",,"say ""hi"""', "x", '"' + "long, " * 20_000 + '",2', ',"",z']
+    rows = spark.createDataFrame([(x,) for x in lines], "line string").select("line", csv_fields(F.col("line")).alias("f")).collect()
+    csv.field_size_limit(1 << 20)
+    for row in rows:
+        assert row["f"] == next(csv.reader([row["line"]]))
+
+
+def test_whole_numbers_reject_any_fraction(spark):
+    def one(text):
+        return spark.createDataFrame([(text,)], "t string").select(whole_number(F.col("t"))).first()[0]
+
+    assert one("6.0") == 6
+    with pytest.raises(Exception, match="not a whole number"):
+        one("6.0000001")
+
+
+def test_reports_fail_on_an_unreadable_date_they_do_not_show(spark):
+    line = [("1", "A", "MUG", 1, "2024-01-05", 1, 7, "France")]
+    schema = "InvoiceNo string, StockCode string, Description string, Quantity long, InvoiceDate string, UnitPrice int, CustomerID long, Country string"
+    with pytest.raises(Exception, match="2024-01-05"):
+        kpis(prepare_lines(spark.createDataFrame(line, schema))).collect()

@@ -1,6 +1,6 @@
 """Run one job from the command line.
 
-    python -m tillroll JOB TABLES_DIR [--out PATH] [--show N]
+    python -m tillroll JOB TABLES_DIR [--out PATH] [--show N] [--period P] [--top N] [--work DIR]
 
 JOB is a job name from ``tillroll.plans`` (for example ``rfm_segments``,
 ``trend_monthly``, ``sales_etl``); TABLES_DIR holds the shop's tables as
@@ -34,12 +34,18 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("tables_dir")
     parser.add_argument("--out", help="store the result as Parquet here")
     parser.add_argument("--show", type=int, default=20, help="rows to print when not storing")
+    parser.add_argument("--period", default="M", help="trend period of report_tables: D, W, M, Q, ...")
+    parser.add_argument("--top", type=int, default=10, help="number of top products in report_tables")
+    parser.add_argument("--work", help="folder for checkpoints and stored tables, unless spark.checkpoint.dir is set")
     args = parser.parse_args(argv)
 
     from pyspark.sql import SparkSession
 
     spark = SparkSession.builder.appName(f"tillroll {args.job}").getOrCreate()
-    result = available[args.job](spark, args.tables_dir)
+    if args.work and not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(args.work)
+    options = {"freq": args.period, "n": args.top} if args.job == "report_tables" else {}
+    result = available[args.job](spark, args.tables_dir, **options)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
     else:

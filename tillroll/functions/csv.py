@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# One field after the line start or a comma: either a quoted field, whose
-# inner quotes are doubled, or any run of characters other than a comma.
-_FIELD = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+# One field after a comma: either a quoted field, whose inner quotes are doubled,
+# or any run of characters other than a comma. Possessive repeats neither step back
+# nor use stack space, so a field can be of any length.
+_FIELD = r',("(?:[^"]++|"")*+"|[^,]*+)'
 
 
 def _unquote(field: Column) -> Column:
@@ -18,7 +19,7 @@ def _unquote(field: Column) -> Column:
 
 def csv_fields(line: Column) -> Column:
     """ARRAY<STRING> of the line's fields, quotes removed; an empty line has one empty field."""
-    return F.transform(F.regexp_extract_all(line, F.lit(_FIELD), 1), _unquote)
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), F.lit(1)), _unquote)
 
 
 def plain_fields(line: Column) -> Column:

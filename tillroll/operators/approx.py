@@ -1,6 +1,6 @@
 """Approximate answers that cost less than exact ones on large tables.
 
-* distinct customers per country with HyperLogLog++ (``approx_count_distinct``),
+* distinct customers per country with a HyperLogLog sketch (exact for small groups),
 * quantiles of invoice value and of the RFM metrics with Spark's
   Greenwald-Khanna sketch (``percentile_approx``), whose answers are values
   that occur,
@@ -17,10 +17,8 @@ from pyspark.sql import functions as F
 from tillroll.operators.sales import invoice_totals
 from tillroll.session import checkpoint_dir
 
-# Relative standard deviation of the distinct-count sketch.
-DISTINCT_RSD = 0.01
-# Distinct counts under this estimate are made exact (a single collision is a big error there).
-EXACT_BELOW = 200
+# Registers of the distinct-count sketch, as a power of two (error about 0.8%).
+DISTINCT_REGISTERS = 14
 # Rank accuracy of the quantile sketch: error at most 1/accuracy of the rows.
 ORDER_VALUE_ACCURACY = 10_000
 RFM_EDGE_ACCURACY = 1_000
@@ -29,32 +27,13 @@ HEAVY_HITTER_COUNTERS = 2_000
 HEAVY_HITTER_SHARE = 0.0075
 
 
-def approx_customers_per_country(
-    prepared: DataFrame, rsd: float = DISTINCT_RSD, exact_below: int = EXACT_BELOW
-) -> DataFrame:
-    """Estimated distinct customers for each country as written.
-
-    Spark's HyperLogLog++ keeps no exact list for small sets, so one hash
-    collision among ten customers is a 10% error. Countries whose estimate
-    is under ``exact_below`` are therefore counted exactly; only their lines
-    are read again, and their distinct pairs are few.
-    """
-    checkpoint_dir(prepared.sparkSession)
-    named = prepared.where(F.col("Country").isNotNull()).select("Country", "CustomerID")
-    # one row per country; checkpointed so the lines are sketched once
-    estimates = named.groupBy("Country").agg(
-        F.approx_count_distinct("CustomerID", rsd).cast("double").alias("_estimate")
-    ).checkpoint()
-    small = estimates.where(F.col("_estimate") < exact_below).select("Country")
-    exact = (
-        named.join(small, "Country", "left_semi")
-        .where(F.col("CustomerID").isNotNull())
-        .distinct()
+def approx_customers_per_country(prepared: DataFrame, log2_registers: int = DISTINCT_REGISTERS) -> DataFrame:
+    """Estimated distinct customers for each country as written, in one pass."""
+    sketch = F.hll_sketch_agg("CustomerID", log2_registers)
+    return (
+        prepared.where(F.col("Country").isNotNull())
         .groupBy("Country")
-        .agg(F.count(F.lit(1)).cast("double").alias("_exact"))
-    )
-    return estimates.join(exact, "Country", "left").select(
-        "Country", F.coalesce("_exact", "_estimate").alias("customers_estimate")
+        .agg(F.hll_sketch_estimate(sketch).cast("double").alias("customers_estimate"))
     )
 
 

@@ -193,18 +193,18 @@ def with_segments(scored: DataFrame) -> DataFrame:
     )
 
 
-def customer_table(prepared: DataFrame) -> DataFrame:
+def customer_table(prepared: DataFrame, countries: bool = False) -> DataFrame:
     """Every per-customer measure in one checkpointed table.
 
     Profile, RFM metrics, scores, segment and CLV columns, one row per
-    CustomerID, plus ``countries``: the Country texts on the customer's lines
-    (a handful per customer). The aggregate over the lines runs once;
+    CustomerID. ``countries`` adds a column of that name: the Country texts on
+    the customer's lines (a handful per customer). The aggregate over the lines runs once;
     everything after it reads the checkpoint.
     """
     checkpoint_dir(prepared.sparkSession)
     profile = (
         prepared.groupBy("CustomerID")
-        .agg(*_profile_aggregates(), F.collect_set("Country").alias("countries"))
+        .agg(*_profile_aggregates(), *([F.collect_set("Country").alias("countries")] if countries else []))
         .checkpoint()
     )
     metrics = with_clv(with_rfm_metrics(profile))

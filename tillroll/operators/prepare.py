@@ -31,8 +31,13 @@ def dedup_lines(lines: DataFrame) -> DataFrame:
 
 
 def parse_invoice_date(lines: DataFrame) -> DataFrame:
-    """InvoiceDate text ``M/d/yyyy H:mm[:ss]`` becomes TIMESTAMP_NTZ; other text fails."""
-    return lines.withColumn("InvoiceDate", invoice_time_or_fail(F.col("InvoiceDate")))
+    """InvoiceDate text ``M/d/yyyy H:mm[:ss]`` becomes TIMESTAMP_NTZ; other text fails.
+
+    The check stands in a filter, so it runs even if no later step reads the date.
+    """
+    text = F.col("InvoiceDate")
+    readable = text.isNull() | invoice_time_or_fail(text).isNotNull()
+    return lines.where(readable).withColumn("InvoiceDate", invoice_time_or_fail(text))
 
 
 def line_total(lines: DataFrame) -> DataFrame:

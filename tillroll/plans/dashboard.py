@@ -11,7 +11,7 @@ from tillroll.operators import prepare as prep
 from tillroll.operators import quality
 from tillroll.operators import sales
 from tillroll.operators import trends
-from tillroll.session import work_dir
+from tillroll.session import checkpointed, work_dir
 from tillroll.sources.sinks import replace_path
 from tillroll.sources.tables import read_invoice_lines, table_path
 
@@ -205,7 +205,7 @@ def clv_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def country_segment_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct customers per country and RFM segment."""
-    return cust.country_segment_mix(customers(spark, tables_dir))
+    return cust.country_segment_mix(cust.customer_table(prepared(spark, tables_dir), countries=True))
 
 
 def customer_revenue_share(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -303,18 +303,18 @@ def rfm_kmeans_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customers clustered on recency, frequency and money spent (k-means)."""
     from tillroll.operators import models
 
-    return models.rfm_kmeans_segments(cust.rfm_metrics(prepared(spark, tables_dir)).checkpoint())
+    return models.rfm_kmeans_segments(checkpointed(cust.rfm_metrics(prepared(spark, tables_dir))))
 
 
 def churn_propensity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each customer's probability of not buying in the next 90 days."""
     from tillroll.operators import models
 
-    return models.churn_propensity(prepared(spark, tables_dir).checkpoint())
+    return models.churn_propensity(prepared(spark, tables_dir))
 
 
 def clv_forecast_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Expected orders and revenue of each customer over the next 90 days."""
     from tillroll.operators import models
 
-    return models.clv_forecast(prepared(spark, tables_dir).checkpoint())
+    return models.clv_forecast(prepared(spark, tables_dir))

@@ -47,6 +47,6 @@ def build_reports(lines: DataFrame, out_dir: str, freq: str = "M", n: int = 10)
     )
 
 
-def report_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All dashboard results for monthly trends and the top 10 products."""
-    return build_reports(invoice_lines(spark, tables_dir), work_dir(spark, "reports"))
+def report_tables(spark: SparkSession, tables_dir: str, freq: str = "M", n: int = 10) -> DataFrame:
+    """All dashboard results, with trends per period ``freq`` and the top ``n`` products."""
+    return build_reports(invoice_lines(spark, tables_dir), work_dir(spark, "reports"), freq, n)

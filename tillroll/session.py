@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -13,7 +12,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
     The folder comes from ``SparkContext.getCheckpointDir()`` or the
     ``spark.checkpoint.dir`` setting, which on a cluster names shared storage.
-    Only a local-mode session without either gets a fresh temporary folder.
+    A session without either is refused: a folder made up here might not be shared.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -23,12 +22,10 @@ def checkpoint_dir(spark: SparkSession) -> str:
         "spark.checkpoint.dir", None
     )
     if not configured:
-        if not sc.master.startswith("local"):
-            raise RuntimeError(
-                "set spark.checkpoint.dir to a folder on shared storage; "
-                "ranking and streaming jobs cut lineage there"
-            )
-        configured = tempfile.mkdtemp(prefix="tillroll-checkpoints-")
+        raise RuntimeError(
+            "set spark.checkpoint.dir to a folder on shared storage; "
+            "jobs that cut lineage or store tables write there"
+        )
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
@@ -37,3 +34,9 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the checkpoint folder for one job run."""
     base = checkpoint_dir(spark).rstrip("/")
     return f"{base}/tillroll/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept in the session's checkpoint folder."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint()

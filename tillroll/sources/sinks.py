@@ -4,14 +4,32 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from tillroll.session import work_dir
+
+
+def _computed(df: DataFrame) -> DataFrame:
+    """``df`` written to a folder of its own and read back.
+
+    A replaced table is deleted before the new rows are written. With the rows
+    computed beforehand, a job that fails leaves the old table as it was.
+    """
+    path = work_dir(df.sparkSession, "replacement")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def _exists(df: DataFrame, path: str) -> bool:
+    hadoop = df.sparkSession.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop.getFileSystem(df.sparkSession.sparkContext._jsc.hadoopConfiguration()).exists(hadoop)
+
 
 def replace_table(df: DataFrame, name: str, fmt: str = "parquet") -> DataFrame:
     """Replace the catalog table ``name`` with ``df`` and return the table as stored.
 
-    ``df`` is analysed before anything is written, so a source that cannot be
-    read fails here and the old table keeps its content.
+    If computing ``df`` fails, the old table keeps its content.
     """
-    df.schema  # resolves the source first
+    if df.sparkSession.catalog.tableExists(name):
+        df = _computed(df)
     df.write.mode("overwrite").format(fmt).saveAsTable(name)
     return df.sparkSession.table(name)
 
@@ -23,8 +41,12 @@ def append_table(df: DataFrame, name: str, fmt: str = "parquet") -> DataFrame:
 
 
 def replace_path(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
-    """Replace the table stored at ``path`` and return it read back."""
-    df.schema
+    """Replace the table stored at ``path`` and return it read back.
+
+    If computing ``df`` fails, the old table keeps its content.
+    """
+    if _exists(df, path):
+        df = _computed(df)
     df.write.mode("overwrite").format(fmt).save(path)
     return df.sparkSession.read.format(fmt).load(path)
 
@@ -33,20 +55,3 @@ def append_path(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
     """Append to the table stored at ``path`` (created when absent) and read it back."""
     df.write.mode("append").format(fmt).save(path)
     return df.sparkSession.read.format(fmt).load(path)
-
-
-def replace_jdbc(df: DataFrame, url: str, table: str, properties: dict | None = None) -> DataFrame:
-    """Replace a database table over JDBC and return it read back.
-
-    The source is analysed first, so a source that cannot be read fails
-    before the table is dropped.
-    """
-    df.schema
-    df.write.jdbc(url, table, mode="overwrite", properties=properties or {})
-    return df.sparkSession.read.jdbc(url, table, properties=properties or {})
-
-
-def append_jdbc(df: DataFrame, url: str, table: str, properties: dict | None = None) -> DataFrame:
-    """Append to a database table over JDBC, creating it when absent; return it read back."""
-    df.write.jdbc(url, table, mode="append", properties=properties or {})
-    return df.sparkSession.read.jdbc(url, table, properties=properties or {})
