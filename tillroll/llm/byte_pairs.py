@@ -27,7 +27,8 @@ from tillroll.llm.store import read_table
 
 #: How the tokenizer cuts a text into words before merging bytes.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-KNOWN_WORDS = 400_000  # encoded words that a worker remembers before it starts afresh
+KNOWN_WORDS = 100_000  # encoded words that a worker remembers before it starts afresh
+KNOWN_PAIRS = 200_000  # neighbouring tokens that it remembers as fitting or not
 NEVER = 1 << 30
 
 
@@ -51,7 +52,7 @@ class ByteLevelVocabulary:
         self.ids: dict[str, int] = model["model"]["vocab"]
         self.letters = dict(enumerate(letters))
         self.special = {t["content"]: t["id"] for t in model["added_tokens"]}
-        size = 1 + max([*self.ids.values(), *self.special.values()])
+        self.size = size = 1 + max([*self.ids.values(), *self.special.values()])
         self.merges: dict[tuple[int, int], int] = {}
         # For each token: the tokens at its right and left edge while it is built,
         # each with the rank of the merge that ends it.
@@ -95,7 +96,7 @@ class ByteLevelVocabulary:
             if i not in self.unreachable:
                 self.automaton.add_word(token, (i, len(token)))
         self.automaton.make_automaton()
-        self.fits: dict[tuple[int, int], bool] = {}
+        self.fits: dict[int, bool] = {}  # by first id * size + second id
         self.known: dict[str, bytes] = {}
         self._ready = True
 
@@ -111,10 +112,10 @@ class ByteLevelVocabulary:
                 continue
             start = end + 1 - length
             if start:
-                pair = last[start], token
+                pair = last[start] * self.size + token
                 good = fits.get(pair)
                 if good is None:
-                    good = fits[pair] = not self._crossed(*pair)
+                    good = fits[pair] = not self._crossed(last[start], token)
                 if not good:
                     continue
             last[end + 1] = token
@@ -136,7 +137,7 @@ class ByteLevelVocabulary:
             parts.append(ids)
         if len(known) > KNOWN_WORDS:
             known.clear()
-        if len(self.fits) > 4 * KNOWN_WORDS:
+        if len(self.fits) > KNOWN_PAIRS:
             self.fits.clear()
         return b"".join(parts)
 

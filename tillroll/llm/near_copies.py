@@ -31,7 +31,7 @@ from tillroll.llm.store import read_table, stored
 BANDS, ROWS = 32, 6  # at a similarity of 0.8, one pair in 17,000 shares no band
 BASE, RATE, LEVELS = 1.001, 20.0, 65534  # of the registers
 MARGIN = 0.15  # five standard errors below the threshold
-BLOCK = 512  # documents of a neighbourhood that are compared with another such block
+BLOCK = 256  # documents of a neighbourhood that are compared with another such block
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
