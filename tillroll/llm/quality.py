@@ -104,12 +104,12 @@ def hashed_features(signals: dict[str, float], triples: np.ndarray) -> np.ndarra
 
 def fit_linear(features: np.ndarray, target: np.ndarray, ridge: float = 1.0, rounds: int = 12) -> np.ndarray:
     """Weights of a logistic regression on soft labels; the last one is the constant."""
-    x = np.column_stack([features, np.ones(len(features))])
+    x = np.column_stack([features, np.ones(len(features), features.dtype)])
     w = np.zeros(x.shape[1])
     for _ in range(rounds):
-        p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        curvature = (x * (p * (1 - p) + 1e-6)[:, None]).T @ x + ridge * np.eye(len(w))
-        w += np.linalg.solve(curvature, x.T @ (target - p) - ridge * w)
+        p = 1 / (1 + np.exp(-np.clip(x @ w.astype(x.dtype), -30, 30)))
+        curvature = (x * (p * (1 - p) + 1e-6)[:, None].astype(x.dtype)).T @ x + ridge * np.eye(len(w))
+        w += np.linalg.solve(curvature, x.T @ (target - p).astype(x.dtype) - ridge * w)
     return w
 
 
@@ -124,7 +124,7 @@ def train_quality(docs: DataFrame, sample: int = SAMPLE) -> np.ndarray:
     def vote(texts: pd.Series) -> pd.Series:
         return texts.map(lambda t: votes(text_signals(t)[0]))
 
-    @F.pandas_udf("array<double>")
+    @F.pandas_udf("array<float>")
     def describe(texts: pd.Series) -> pd.Series:
         return texts.map(lambda t: hashed_features(*text_signals(t)))
 
