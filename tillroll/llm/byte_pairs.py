@@ -18,7 +18,7 @@ import os
 import struct
 from pathlib import Path
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -166,11 +166,15 @@ def load_vocabulary(spark: SparkSession, path: str | None = None) -> Broadcast:
 
 
 def encode_text(text: Column, vocabulary: Broadcast) -> Column:
-    """Ids of each text, packed as little-endian unsigned 32-bit integers; null counts as empty."""
+    """Ids of each text, packed as little-endian unsigned 32-bit integers; null counts as empty.
 
-    @F.pandas_udf("binary")
-    def encode(texts: pd.Series) -> pd.Series:
-        return texts.map(vocabulary.value.encode)
+    Texts leave the Arrow batch one at a time, so a worker never holds a batch twice.
+    """
+
+    @F.arrow_udf("binary")
+    def encode(texts: pa.Array) -> pa.Array:
+        tokens = vocabulary.value
+        return pa.array([tokens.encode(t.as_py()) for t in texts], pa.binary())
 
     return encode(F.coalesce(text, F.lit("")))
 
@@ -178,9 +182,10 @@ def encode_text(text: Column, vocabulary: Broadcast) -> Column:
 def decode_ids(packed: Column, vocabulary: Broadcast) -> Column:
     """The text that packed ids stand for."""
 
-    @F.pandas_udf("string")
-    def decode(ids: pd.Series) -> pd.Series:
-        return ids.map(vocabulary.value.decode)
+    @F.arrow_udf("string")
+    def decode(ids: pa.Array) -> pa.Array:
+        tokens = vocabulary.value
+        return pa.array([tokens.decode(i.as_py()) for i in ids], pa.string())
 
     return decode(packed)
 
