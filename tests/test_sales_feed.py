@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tillroll.plans.sales_load import load_sales
 from tillroll.sources import feed
+from tillroll.sources.lines import numbered_lines
 from tillroll.sources.sinks import append_path, replace_path
 from tillroll.streaming import sales_feed
 
@@ -160,6 +161,33 @@ def test_file_summaries_stream_once_per_file(spark, scratch_dir):
 
 def test_folder_rows_equal_parsed_lines(spark, scratch_dir):
     _land(f"{scratch_dir}/in", {**_files(4), "edge.csv": EDGE_SALES, "other.csv": OTHER_ORDER})
-    direct = feed.read_sales_rows(spark, f"{scratch_dir}/in")
+    whole = feed.whole_files(spark.read.text(f"{scratch_dir}/in", wholetext=True))
+    direct = feed.bind_sales_fields(feed.headed_lines(whole))
     via_lines = feed.parse_sales_lines(feed.read_sales_files(spark, f"{scratch_dir}/in"))
     assert sorted(direct.collect()) == sorted(via_lines.collect())
+
+
+def test_files_in_many_splits_keep_their_line_numbers(spark, scratch_dir):
+    # Made-up lines: some blank, some ending in a carriage return, some with Latin-1 bytes.
+    texts = {
+        "long.csv": [b"line %d caf\xe9" % i if i % 7 else b"" for i in range(1, 2000)],
+        "0012": [b"only one"],
+    }
+    os.makedirs(f"{scratch_dir}/in")
+    for name, lines in texts.items():
+        with open(f"{scratch_dir}/in/{name}", "wb") as out:
+            out.write(b"".join(line + (b"\r\n" if i % 3 else b"\n") for i, line in enumerate(lines)))
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    try:
+        assert spark.read.text(f"{scratch_dir}/in").rdd.getNumPartitions() > 10
+        got = numbered_lines(spark, f"{scratch_dir}/in").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    expected = [(name, i, line) for name, lines in texts.items() for i, line in enumerate(lines, 1)]
+    assert sorted((r["file_name"], r["line_no"], bytes(r["content"])) for r in got) == sorted(expected)
+
+
+def test_a_folder_names_its_file_as_text(spark, scratch_dir):
+    _land(f"{scratch_dir}/in/file_name=0012", {"part.txt": EDGE_SALES})
+    assert {r["file_name"] for r in feed.read_sales_files(spark, f"{scratch_dir}/in").collect()} == {"0012"}

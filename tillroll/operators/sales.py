@@ -7,7 +7,7 @@ country or product can fall short of the overall revenue.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import iso_date
@@ -199,28 +199,25 @@ def stock_code_revenue(prepared: DataFrame) -> DataFrame:
     """Revenue and net units per StockCode, named by its most frequent description.
 
     Ranking by stock code is immune to spelling variants of a description.
-    The name is the description on the most lines (ties by binary text order);
-    the window orders only one stock code's distinct descriptions.
+    The name is the description on the most lines (ties by binary text order).
+    Lines are grouped once by code and description and then by code, so a
+    catch-all code with very many descriptions is combined in every task.
     """
-    coded = prepared.where(F.col("StockCode").isNotNull())
-    totals = coded.groupBy("StockCode").agg(
-        F.coalesce(F.sum("Quantity"), F.lit(0).cast("bigint")).alias("units"),
-        _revenue().alias("revenue"),
-    )
-    names = (
-        coded.where(F.col("Description").isNotNull())
+    per_description = (
+        prepared.where(F.col("StockCode").isNotNull())
         .groupBy("StockCode", "Description")
-        .agg(F.count(F.lit(1)).alias("_lines"))
-        .withColumn(
-            "_pick",
-            F.row_number().over(
-                Window.partitionBy("StockCode").orderBy(F.col("_lines").desc(), F.col("Description").asc())
-            ),
+        .agg(F.sum("Quantity").alias("_units"), F.sum("TotalPrice").alias("_revenue"), F.count(F.lit(1)).alias("_lines"))
+    )
+    most_lines = F.when(F.col("Description").isNotNull(), F.struct((-F.col("_lines")).alias("_order"), "Description"))
+    return (
+        per_description.groupBy("StockCode")
+        .agg(
+            F.min(most_lines).alias("_name"),
+            F.coalesce(F.sum("_units"), F.lit(0).cast("bigint")).alias("units"),
+            _revenue("_revenue").alias("revenue"),
         )
-        .where(F.col("_pick") == 1)
-        .select("StockCode", "Description")
+        .select("StockCode", "_name.Description", "units", "revenue")
     )
-    return totals.join(names, "StockCode", "left").select("StockCode", "Description", "units", "revenue")
 
 
 def product_revenue(cleaned_sales: DataFrame) -> DataFrame:

@@ -49,7 +49,6 @@ def prepare_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def upload_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Run the upload load and return the rejected uploads as stored, with their reasons."""
-    base = work_dir(spark, "uploads")
-    load_uploads(upload_lines(spark, tables_dir), f"{base}/accepted", f"{base}/quarantine")
-    return spark.read.parquet(f"{base}/quarantine")
+    """Check every upload and store the rejected ones with their reasons."""
+    rejected = up.upload_validation(upload_lines(spark, tables_dir)).where(F.col("status") != up.OK)
+    return replace_path(rejected, f"{work_dir(spark, 'uploads')}/quarantine")

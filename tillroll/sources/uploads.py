@@ -21,6 +21,8 @@ from tillroll.functions.csv import csv_fields, field_named
 from tillroll.functions.dates import invoice_time, invoice_time_or_fail
 from tillroll.functions.nulls import null_if_token
 from tillroll.functions.numbers import decimal_field, whole_number
+from tillroll.operators.prepare import line_total
+from tillroll.sources.lines import numbered_lines, with_headers
 from tillroll.sources.tables import INVOICE_COLUMNS
 
 OK = "ok"
@@ -44,21 +46,9 @@ def read_upload_files(spark, path: str) -> DataFrame:
     """Read a folder of uploaded CSV files into the line form the checks work on.
 
     Each file is one upload: ``upload_id`` is the file name, ``line_no`` the
-    1-based line number and ``content`` the line's raw bytes. Files are read
-    whole as bytes (Latin-1 maps every byte to one character, so splitting
-    the decoded text on line ends and encoding it again is lossless).
+    1-based line number and ``content`` the line's raw bytes.
     """
-    files = spark.read.format("binaryFile").load(path).select(
-        F.col("_metadata.file_name").alias("upload_id"),
-        F.regexp_replace(F.decode("content", "ISO-8859-1"), r"\r?\n$", "").alias("_text"),
-    )
-    return files.select(
-        "upload_id", F.posexplode(F.split("_text", r"\r?\n", -1)).alias("_pos", "_line")
-    ).select(
-        "upload_id",
-        (F.col("_pos") + 1).cast("bigint").alias("line_no"),
-        F.encode("_line", "ISO-8859-1").alias("content"),
-    )
+    return numbered_lines(spark, path).withColumnRenamed("file_name", "upload_id")
 
 
 def upload_headers(uploads: DataFrame) -> DataFrame:
@@ -86,7 +76,7 @@ def data_fields(uploads: DataFrame) -> DataFrame:
         .where((F.col("line_no") > 1) & (F.col("line") != ""))
         .select("upload_id", "line_no", csv_fields(F.col("line")).alias("_fields"))
     )
-    return data.join(upload_headers(uploads), "upload_id")
+    return with_headers(data, upload_headers(uploads), "upload_id")
 
 
 def _named(name: str) -> Column:
@@ -182,10 +172,7 @@ def prepare_uploads(uploads: DataFrame, validation: DataFrame | None = None) ->
         .dropDuplicates()
         .drop("_extra")
         .withColumn("InvoiceDate", invoice_time_or_fail(F.col("InvoiceDate")))
-        .withColumn(
-            "TotalPrice",
-            (F.col("Quantity").cast("decimal(20,0)") * F.col("UnitPrice")).cast("decimal(38,4)"),
-        )
+        .transform(line_total)
     )
 
 
