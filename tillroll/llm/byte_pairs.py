@@ -28,7 +28,6 @@ from tillroll.llm.store import read_table
 #: How the tokenizer cuts a text into words before merging bytes.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 KNOWN_WORDS = 100_000  # encoded words that a worker remembers before it starts afresh
-KNOWN_PAIRS = 200_000  # neighbouring tokens that it remembers as fitting or not
 NEVER = 1 << 30
 
 
@@ -46,7 +45,8 @@ def byte_letters() -> list[str]:
 class ByteLevelVocabulary:
     """Tokens, merges and what follows from them; remembers the words it has encoded."""
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, known_words: int = KNOWN_WORDS):
+        self.known_words = known_words
         model = json.loads(definition)
         letters = byte_letters()
         self.ids: dict[str, int] = model["model"]["vocab"]
@@ -135,9 +135,9 @@ class ByteLevelVocabulary:
                 if len(word) < 100:
                     known[word] = ids
             parts.append(ids)
-        if len(known) > KNOWN_WORDS:
+        if len(known) > self.known_words:
             known.clear()
-        if len(self.fits) > KNOWN_PAIRS:
+        if len(self.fits) > 2 * self.known_words:
             self.fits.clear()
         return b"".join(parts)
 
@@ -155,14 +155,15 @@ class ByteLevelVocabulary:
         return b"".join(map(self.bytes.__getitem__, ids)).decode("utf-8", "replace")
 
 
-def load_vocabulary(spark: SparkSession, path: str | None = None) -> Broadcast:
+def load_vocabulary(spark: SparkSession, path: str | None = None, known_words: int = KNOWN_WORDS) -> Broadcast:
     """Read a tokenizer file on the driver and send it to the workers (a few MB).
 
     ``path`` defaults to ``byte_bpe_50k.json`` in the folder that the
-    environment variable TOKENIZER_DIR names.
+    environment variable TOKENIZER_DIR names. A worker remembers ``known_words``
+    encoded words: more of them save time and take memory, with the same ids.
     """
     file = Path(path or Path(os.environ["TOKENIZER_DIR"]) / "byte_bpe_50k.json")
-    return spark.sparkContext.broadcast(ByteLevelVocabulary(file.read_text(encoding="utf-8")))
+    return spark.sparkContext.broadcast(ByteLevelVocabulary(file.read_text(encoding="utf-8"), known_words))
 
 
 def encode_text(text: Column, vocabulary: Broadcast) -> Column:
@@ -202,7 +203,7 @@ def encode_documents(docs: DataFrame, vocabulary: Broadcast) -> DataFrame:
 
 def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token count of each document, with digests of its ids and of the text decoded from them."""
-    vocabulary = load_vocabulary(spark)
+    vocabulary = load_vocabulary(spark, known_words=400_000)
     encoded = encode_documents(read_table(spark, tables_dir, "documents").select("doc_id", "text"), vocabulary)
     return encoded.select(
         "doc_id",
