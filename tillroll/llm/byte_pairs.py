@@ -16,6 +16,7 @@ from __future__ import annotations
 import json
 import os
 import struct
+from collections.abc import Callable
 from pathlib import Path
 
 import pyarrow as pa
@@ -42,6 +43,20 @@ def byte_letters() -> list[str]:
     return [chr(b if b in printable else next(others)) for b in range(256)]
 
 
+class EncodedWords(dict):
+    """Packed ids by word. A word that is missing is encoded, and remembered unless it is long."""
+
+    def __init__(self, encode_word: Callable[[str], list[int]]):
+        self.encode_word = encode_word
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self.encode_word(word)
+        packed = struct.pack(f"<{len(ids)}I", *ids)
+        if len(word) < 100:
+            self[word] = packed
+        return packed
+
+
 class ByteLevelVocabulary:
     """Tokens, merges and what follows from them; remembers the words it has encoded."""
 
@@ -97,7 +112,7 @@ class ByteLevelVocabulary:
                 self.automaton.add_word(token, (i, len(token)))
         self.automaton.make_automaton()
         self.fits: dict[int, bool] = {}  # by first id * size + second id
-        self.known: dict[str, bytes] = {}
+        self.known = EncodedWords(self.encode_word)
         self._ready = True
 
     def encode_word(self, word: str) -> list[int]:
@@ -126,20 +141,12 @@ class ByteLevelVocabulary:
         return ids[::-1]
 
     def _packed(self, text: str) -> bytes:
-        known, parts = self.known, []
-        for word in self.words.findall(text):
-            ids = known.get(word)
-            if ids is None:
-                found = self.encode_word(word)
-                ids = struct.pack(f"<{len(found)}I", *found)
-                if len(word) < 100:
-                    known[word] = ids
-            parts.append(ids)
-        if len(known) > self.known_words:
-            known.clear()
+        packed = b"".join(map(self.known.__getitem__, self.words.findall(text)))
+        if len(self.known) > self.known_words:
+            self.known.clear()
         if len(self.fits) > 2 * self.known_words:
             self.fits.clear()
-        return b"".join(parts)
+        return packed
 
     def encode(self, text: str) -> bytes:
         """Ids of a text as little-endian unsigned 32-bit integers."""
@@ -181,14 +188,18 @@ def encode_text(text: Column, vocabulary: Broadcast) -> Column:
 
 
 def decode_ids(packed: Column, vocabulary: Broadcast) -> Column:
-    """The text that packed ids stand for."""
+    """The text that packed ids stand for; null counts as no ids.
+
+    The ``coalesce`` also keeps Spark from handing this function the encoder to call
+    once more, as it does with functions that take another one's result directly.
+    """
 
     @F.arrow_udf("string")
     def decode(ids: pa.Array) -> pa.Array:
         tokens = vocabulary.value
         return pa.array([tokens.decode(i.as_py()) for i in ids], pa.string())
 
-    return decode(packed)
+    return decode(F.coalesce(packed, F.lit(b"")))
 
 
 def encode_documents(docs: DataFrame, vocabulary: Broadcast) -> DataFrame:
