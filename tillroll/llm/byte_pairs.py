@@ -28,7 +28,7 @@ from tillroll.llm.store import read_table
 
 #: How the tokenizer cuts a text into words before merging bytes.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-KNOWN_WORDS = 100_000  # encoded words that a worker remembers before it starts afresh
+KNOWN_WORDS = 100_000  # encoded words after which a worker forgets those not met since the last time
 NEVER = 1 << 30
 
 
@@ -44,14 +44,19 @@ def byte_letters() -> list[str]:
 
 
 class EncodedWords(dict):
-    """Packed ids by word. A word that is missing is encoded, and remembered unless it is long."""
+    """Packed ids by word. A word in neither this nor the ``older`` memory is encoded.
 
-    def __init__(self, encode_word: Callable[[str], list[int]]):
-        self.encode_word = encode_word
+    Words are remembered unless they are long.
+    """
+
+    def __init__(self, encode_word: Callable[[str], list[int]], older: dict[str, bytes]):
+        self.encode_word, self.older = encode_word, older
 
     def __missing__(self, word: str) -> bytes:
-        ids = self.encode_word(word)
-        packed = struct.pack(f"<{len(ids)}I", *ids)
+        packed = self.older.get(word)
+        if packed is None:
+            ids = self.encode_word(word)
+            packed = struct.pack(f"<{len(ids)}I", *ids)
         if len(word) < 100:
             self[word] = packed
         return packed
@@ -60,8 +65,7 @@ class EncodedWords(dict):
 class ByteLevelVocabulary:
     """Tokens, merges and what follows from them; remembers the words it has encoded."""
 
-    def __init__(self, definition: str, known_words: int = KNOWN_WORDS):
-        self.known_words = known_words
+    def __init__(self, definition: str):
         model = json.loads(definition)
         letters = byte_letters()
         self.ids: dict[str, int] = model["model"]["vocab"]
@@ -112,7 +116,7 @@ class ByteLevelVocabulary:
                 self.automaton.add_word(token, (i, len(token)))
         self.automaton.make_automaton()
         self.fits: dict[int, bool] = {}  # by first id * size + second id
-        self.known = EncodedWords(self.encode_word)
+        self.known = EncodedWords(self.encode_word, {})
         self._ready = True
 
     def encode_word(self, word: str) -> list[int]:
@@ -142,9 +146,10 @@ class ByteLevelVocabulary:
 
     def _packed(self, text: str) -> bytes:
         packed = b"".join(map(self.known.__getitem__, self.words.findall(text)))
-        if len(self.known) > self.known_words:
-            self.known.clear()
-        if len(self.fits) > 2 * self.known_words:
+        if len(self.known) > KNOWN_WORDS:
+            self.known.older = {}
+            self.known = EncodedWords(self.encode_word, self.known)
+        if len(self.fits) > 2 * KNOWN_WORDS:
             self.fits.clear()
         return packed
 
@@ -162,15 +167,14 @@ class ByteLevelVocabulary:
         return b"".join(map(self.bytes.__getitem__, ids)).decode("utf-8", "replace")
 
 
-def load_vocabulary(spark: SparkSession, path: str | None = None, known_words: int = KNOWN_WORDS) -> Broadcast:
+def load_vocabulary(spark: SparkSession, path: str | None = None) -> Broadcast:
     """Read a tokenizer file on the driver and send it to the workers (a few MB).
 
     ``path`` defaults to ``byte_bpe_50k.json`` in the folder that the
-    environment variable TOKENIZER_DIR names. A worker remembers ``known_words``
-    encoded words: more of them save time and take memory, with the same ids.
+    environment variable TOKENIZER_DIR names.
     """
     file = Path(path or Path(os.environ["TOKENIZER_DIR"]) / "byte_bpe_50k.json")
-    return spark.sparkContext.broadcast(ByteLevelVocabulary(file.read_text(encoding="utf-8"), known_words))
+    return spark.sparkContext.broadcast(ByteLevelVocabulary(file.read_text(encoding="utf-8")))
 
 
 def encode_text(text: Column, vocabulary: Broadcast) -> Column:
@@ -202,6 +206,22 @@ def decode_ids(packed: Column, vocabulary: Broadcast) -> Column:
     return decode(F.coalesce(packed, F.lit(b"")))
 
 
+def round_trip(text: Column, vocabulary: Broadcast) -> Column:
+    """A struct of each text's packed ``ids`` and the ``text`` decoded from them; null counts as empty.
+
+    One worker does both, so the vocabulary is held once and ids do not travel back and forth.
+    """
+
+    @F.arrow_udf("ids binary, text string")
+    def both(texts: pa.Array) -> pa.Array:
+        tokens = vocabulary.value
+        ids = [tokens.encode(t.as_py()) for t in texts]
+        decoded = pa.array(map(tokens.decode, ids), pa.string())
+        return pa.StructArray.from_arrays([pa.array(ids, pa.binary()), decoded], ["ids", "text"])
+
+    return both(F.coalesce(text, F.lit("")))
+
+
 def encode_documents(docs: DataFrame, vocabulary: Broadcast) -> DataFrame:
     """``docs`` with ``n_tokens`` and the packed ``ids`` of each whole text.
 
@@ -214,11 +234,10 @@ def encode_documents(docs: DataFrame, vocabulary: Broadcast) -> DataFrame:
 
 def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token count of each document, with digests of its ids and of the text decoded from them."""
-    vocabulary = load_vocabulary(spark, known_words=400_000)
-    encoded = encode_documents(read_table(spark, tables_dir, "documents").select("doc_id", "text"), vocabulary)
-    return encoded.select(
+    docs = read_table(spark, tables_dir, "documents")
+    return docs.select("doc_id", round_trip(F.col("text"), load_vocabulary(spark)).alias("tokens")).select(
         "doc_id",
-        "n_tokens",
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(decode_ids(F.col("ids"), vocabulary), 256).alias("decoded_sha256"),
+        (F.octet_length("tokens.ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("tokens.ids", 256).alias("ids_sha256"),
+        F.sha2("tokens.text", 256).alias("decoded_sha256"),
     )
