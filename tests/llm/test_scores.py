@@ -61,6 +61,19 @@ def test_tokens_equal_the_library_and_decode_to_the_text(spark, make_docs, odd_r
         ids = library.encode(row["text"] or "", add_special_tokens=False).ids
         assert list(struct.unpack(f"<{row['n_tokens']}I", row["ids"])) == ids
         assert row["back"] == (row["text"] or "")
+    both = docs.select("doc_id", byte_pairs.round_trip(F.col("text"), vocabulary).alias("t")).select("doc_id", "t.ids", "t.text")
+    assert sorted(both.collect(), key=str) == sorted(encoded.select("doc_id", "ids", "back").collect(), key=str)
+
+
+def test_words_forgotten_are_encoded_alike(monkeypatch):
+    monkeypatch.setattr(byte_pairs, "KNOWN_WORDS", 3)
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        vocabulary = byte_pairs.ByteLevelVocabulary(file.read())
+    texts = ["one two three four five", "one six", "seven eight nine ten", "two one ten"]
+    first = [vocabulary.encode(t) for t in texts]
+    assert [vocabulary.encode(t) for t in texts] == first
+    assert [vocabulary.decode(ids) for ids in first] == texts
+    assert len(vocabulary.known) + len(vocabulary.known.older) < 12
 
 
 def test_source_mix_reaches_its_weights(spark, make_docs):
