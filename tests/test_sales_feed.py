@@ -191,3 +191,12 @@ def test_files_in_many_splits_keep_their_line_numbers(spark, scratch_dir):
 def test_a_folder_names_its_file_as_text(spark, scratch_dir):
     _land(f"{scratch_dir}/in/file_name=0012", {"part.txt": EDGE_SALES})
     assert {r["file_name"] for r in feed.read_sales_files(spark, f"{scratch_dir}/in").collect()} == {"0012"}
+
+
+def test_streams_keep_a_file_name_of_digits(spark, scratch_dir):
+    _land(f"{scratch_dir}/in/file_name=0012", {"part.txt": EDGE_SALES})
+    sales_feed.append_sales(spark, f"{scratch_dir}/in", f"{scratch_dir}/sales", f"{scratch_dir}/ck")
+    stored = spark.read.parquet(f"{scratch_dir}/sales")
+    assert {r["file_name"] for r in stored.collect()} == {"0012"}
+    summary = sales_feed.feed_file_summaries(spark, f"{scratch_dir}/in", f"{scratch_dir}/summary", f"{scratch_dir}/ck2")
+    assert [(r["file_name"], r["stored_rows"]) for r in summary.collect()] == [("0012", 6)]
