@@ -82,3 +82,30 @@ def test_repeated_passages_are_cut_where_they_come_later(make_docs, odd_rows):
     assert text[cut["start"] : cut["end"]] == passage and cut["first_doc_id"] == 20
     assert found[0]["text"] == text.replace(passage, "")
     assert passages.find_repeated_passages(make_docs([])).count() == 0
+
+
+def test_repeated_passages_may_start_and_end_inside_a_sentence(make_docs):
+    rng, rows, first, expected = random.Random(3), [], {}, {}
+    shared = [_prose(s, rng.choice([49, 50, 51, 90])) for s in range(100, 112)]
+    for doc_id in range(60):
+        words = _prose(200 + doc_id, 40)
+        for _ in range(rng.randrange(4)):
+            words += rng.choice(shared) + _prose(rng.random(), rng.randrange(1, 9))
+        words = [w.upper() + "." if rng.random() < 0.1 else w for w in words] if doc_id % 9 == 0 else words
+        rows.append((doc_id, " ".join(words)))
+        gone, lowered = set(), [w.lower() for w in words]
+        for k in range(len(words) - 49):
+            if first.setdefault(tuple(lowered[k : k + 50]), doc_id) != doc_id:
+                gone.update(range(k, k + 50))
+        if gone:
+            expected[doc_id] = [w for k, w in enumerate(words) if k not in gone]
+    found = {r["doc_id"]: r["text"].split() for r in passages.find_repeated_passages(make_docs(rows)).collect()}
+    assert len(expected) > 20 and found == expected
+
+
+def test_sentences_that_a_text_repeats_itself():
+    lines = ["One two three four.", "Five six seven."]
+    text = " ".join([*lines, "Eight.", *lines, *lines, "Nine."])
+    (run,) = passages.own_repeats(text, 14)
+    assert text[slice(*run)] == " ".join(lines * 2)
+    assert passages.own_repeats(text, 15) == []
