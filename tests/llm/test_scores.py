@@ -41,6 +41,21 @@ def test_disguised_words_are_restored(spark):
     assert {w: toxicity.restore_word(w, cost) for w in words} == words
 
 
+def test_spaced_and_long_disguises_are_read(spark):
+    docs = read_table(spark, data_dir("sf0.1"), "documents")
+    reader, _ = toxicity.train_toxicity(docs, read_table(spark, data_dir("sf0.1"), "labels"))
+    insult = min(reader.strongest("stupid")[0], reader.strongest("idiot")[0])
+    assert insult > 1
+    # Made up for the test: insults with gaps, signs and stretched letters.
+    for text in (
+        "the a s t u p i d of", "the s t u p i d i d i o t of", "the i d ! o t of", "the s  t  u  p  i  d of", 'the "i d i o t". of',
+        "the s.t.u.p.i.d.i.d.i.o.t of",
+    ):
+        assert reader.strongest(text)[0] >= insult, text
+    assert {"stupid", "idiot"} <= set(toxicity.restore_words("s t u p i d i d i o t", reader.pair_cost, reader.common))
+    assert toxicity.SPACED.findall("so a b c d so x y so") == ["a b c d"]
+
+
 def test_toxicity_of_odd_rows(spark, make_docs, odd_rows):
     labels = spark.createDataFrame([(5, 1), (4, 0), (None, 1), (6, None)], "doc_id long, toxic int")
     for docs in (make_docs(odd_rows), make_docs([])):
