@@ -49,7 +49,7 @@ def test_spaced_and_long_disguises_are_read(spark):
     # Made up for the test: insults with gaps, signs and stretched letters.
     for text in (
         "the a s t u p i d of", "the s t u p i d i d i o t of", "the i d ! o t of", "the s  t  u  p  i  d of", 'the "i d i o t". of',
-        "the s.t.u.p.i.d.i.d.i.o.t of",
+        "the s.t.u.p.i.d.i.d.i.o.t of", f"the st{'u' * 60}pid of", f"the s{'.' * 30}t{'.' * 30}upid of",
     ):
         assert reader.strongest(text)[0] >= insult, text
     assert {"stupid", "idiot"} <= set(toxicity.restore_words("s t u p i d i d i o t", reader.pair_cost, reader.common))
