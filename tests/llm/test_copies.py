@@ -2,6 +2,8 @@
 
 import random
 
+from pyspark.sql import functions as F
+
 from tests.conftest import data_dir
 from tests.oracle import assert_same
 from tillroll.llm import exact_copies, near_copies, passages
@@ -109,3 +111,11 @@ def test_sentences_that_a_text_repeats_itself():
     (run,) = passages.own_repeats(text, 14)
     assert text[slice(*run)] == " ".join(lines * 2)
     assert passages.own_repeats(text, 15) == []
+
+
+def test_near_copies_with_int_ids(make_docs):
+    base = _prose(7, 120)
+    rows = [(i, " ".join([*base, f"end{i}"])) for i in range(20)]
+    docs = make_docs(rows).withColumn("doc_id", F.col("doc_id").cast("int"))
+    kept = near_copies.drop_near_copies(docs)
+    assert kept.schema == docs.schema and [r["doc_id"] for r in kept.collect()] == [0]

@@ -187,7 +187,7 @@ def near_copy_links(docs: DataFrame, classes: DataFrame, words: int, similarity:
         .select("id", "component", F.least("own", "other").alias("first"), F.greatest("own", "other").alias("second")),
         "neighbourhood-blocks",
     )
-    texts = probe(docs.select("doc_id", "text"), "doc_id", key_filter(near, "id"), "near").filter("near").drop("near")
+    texts = probe(docs.select(F.col("doc_id").cast("long"), "text"), "doc_id", key_filter(near, "id"), "near").filter("near").drop("near")
     grouped = places.join(texts, F.col("id") == F.col("doc_id")).select("component", "first", "second", "id", "text")
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
@@ -237,7 +237,7 @@ def drop_near_copies(docs: DataFrame, words: int = 5, similarity: float = 0.8) -
     Only documents that may have to go are shuffled.
     """
     gone = stored(find_near_copies(docs, words, similarity).filter("NOT kept").select("doc_id").distinct(), "near-copies")
-    marked = probe(docs.select(F.struct("*").alias("row"), "doc_id"), "doc_id", key_filter(gone, "doc_id"), "maybe")
+    marked = probe(docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long")), "doc_id", key_filter(gone, "doc_id"), "maybe")
     checked = marked.filter("maybe").join(gone, "doc_id", "left_anti")
     return marked.filter("NOT maybe").select("row.*").unionByName(checked.select("row.*"))
 
