@@ -39,7 +39,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of each document instead of its text."""
+    """Token ids of each document instead of its text, and whether they decode to it."""
     return encode_documents(docs, load_vocabulary(spark)).drop("text")
 
 

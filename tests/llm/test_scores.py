@@ -7,6 +7,7 @@ import struct
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from tests.conftest import data_dir
 from tillroll.llm import byte_pairs, quality, source_mix, toxicity
 from tillroll.llm.store import read_table
@@ -80,6 +81,11 @@ def test_tokens_equal_the_library_and_decode_to_the_text(spark, make_docs, odd_r
     assert sorted(both.collect(), key=str) == sorted(encoded.select("doc_id", "ids", "back").collect(), key=str)
 
 
+def test_encoded_documents_say_whether_they_decode(spark, make_docs, odd_rows):
+    rows = corpus_pipeline.encode(spark, make_docs(odd_rows), "").collect()
+    assert len(rows) == len(odd_rows) and all(r["decodes"] for r in rows)
+
+
 def test_words_forgotten_are_encoded_alike(monkeypatch):
     monkeypatch.setattr(byte_pairs, "KNOWN_WORDS", 3)
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:

@@ -177,20 +177,6 @@ def load_vocabulary(spark: SparkSession, path: str | None = None) -> Broadcast:
     return spark.sparkContext.broadcast(ByteLevelVocabulary(file.read_text(encoding="utf-8")))
 
 
-def encode_text(text: Column, vocabulary: Broadcast) -> Column:
-    """Ids of each text, packed as little-endian unsigned 32-bit integers; null counts as empty.
-
-    Texts leave the Arrow batch one at a time, so a worker never holds a batch twice.
-    """
-
-    @F.arrow_udf("binary")
-    def encode(texts: pa.Array) -> pa.Array:
-        tokens = vocabulary.value
-        return pa.array([tokens.encode(t.as_py()) for t in texts], pa.binary())
-
-    return encode(F.coalesce(text, F.lit("")))
-
-
 def decode_ids(packed: Column, vocabulary: Broadcast) -> Column:
     """The text that packed ids stand for; null counts as no ids.
 
@@ -210,6 +196,7 @@ def round_trip(text: Column, vocabulary: Broadcast) -> Column:
     """A struct of each text's packed ``ids`` and the ``text`` decoded from them; null counts as empty.
 
     One worker does both, so the vocabulary is held once and ids do not travel back and forth.
+    Texts leave the Arrow batch one at a time.
     """
 
     @F.arrow_udf("ids binary, text string")
@@ -223,12 +210,17 @@ def round_trip(text: Column, vocabulary: Broadcast) -> Column:
 
 
 def encode_documents(docs: DataFrame, vocabulary: Broadcast) -> DataFrame:
-    """``docs`` with ``n_tokens`` and the packed ``ids`` of each whole text.
+    """``docs`` with ``n_tokens`` and the packed ``ids`` of each whole text, and whether it ``decodes`` from them.
 
     Columns of these names are replaced; all other columns and all rows stay.
     """
-    return docs.withColumn("ids", encode_text(F.col("text"), vocabulary)).withColumn(
-        "n_tokens", (F.octet_length("ids") / 4).cast("long")
+    tokens = round_trip(F.col("text"), vocabulary)
+    return docs.withColumns(
+        {
+            "ids": tokens["ids"],
+            "n_tokens": (F.octet_length(tokens["ids"]) / 4).cast("long"),
+            "decodes": tokens["text"] == F.coalesce("text", F.lit("")),
+        }
     )
 
 
