@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import approx
+from tillroll.operators import approx, baskets
 from tillroll.operators import customers as cust
 from tillroll.operators import prepare as prep
 from tillroll.operators import quality
@@ -275,6 +275,19 @@ def customer_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trends.customer_cohorts(prepared(spark, tables_dir))
 
 
+# Products bought together ---------------------------------------------------------------
+
+def basket_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of products that share an invoice, and how much more often than by chance."""
+    return baskets.basket_rules(prepared(spark, tables_dir))
+
+
+def product_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each customer, ten products that go with what they already buy."""
+    lines = checkpointed(prepared(spark, tables_dir))
+    return baskets.product_recommendations(lines, baskets.basket_rules(lines))
+
+
 # Approximate answers ---------------------------------------------------------------
 
 def approx_customers_per_country(spark: SparkSession, tables_dir: str) -> DataFrame:
