@@ -15,9 +15,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import elapsed_days
-from tillroll.functions.rfm import quartile_edges, rfm_code, segment_name
-from tillroll.operators.ranking import rows_at_ranks, running_total, ordinal_rank, top_n
-from tillroll.session import checkpoint_dir
+from tillroll.functions.rfm import quartile_bucket, quartile_edges, rfm_code, segment_name
+from tillroll.operators.ranking import ordinal_rank, rank_within, rows_at_ranks, running_total, top_n
+from tillroll.session import checkpoint_dir, checkpointed
 
 CLV_HORIZON_DAYS = 365
 HISTOGRAM_BINS = 50
@@ -181,6 +181,37 @@ def with_quartile_scores(metrics: DataFrame, key: str = "CustomerID") -> DataFra
     )
 
 
+def scores_within(metrics: DataFrame, within: str, key: str = "CustomerID") -> DataFrame:
+    """Add R, F and M to customers that are scored apart in each group ``within``.
+
+    The rules are those of :func:`with_quartile_scores`, for any number of groups:
+    all metrics of all groups are ranked in one pass. (``within``, ``key``) is
+    unique and not NULL.
+    """
+    metrics = checkpointed(metrics)
+    stacked = metrics.select(
+        within,
+        key,
+        F.inline(F.array(*[F.struct(F.lit(i).alias("metric"), F.col(m).cast(_DEC).alias("value")) for i, m in enumerate(_METRICS)])),
+    ).select(F.struct(within, "metric").alias("ranking"), key, "value")
+    ranked = rank_within(stacked, [F.col("value").asc_nulls_first(), F.col(key).asc()], "ranking")
+    bucket = F.when(F.col("n") > 1, quartile_bucket(F.col("rank"), F.col("n")))
+
+    def bucket_of(metric: int) -> Column:
+        return F.max(F.when(F.col("ranking.metric") == metric, bucket))
+
+    scores = ranked.groupBy(F.col(f"ranking.{within}").alias(within), key).agg(*[bucket_of(i).alias(s) for i, s in enumerate("RFM")])
+    undated = metrics.where(F.col("Recency").isNull()).select(within, F.lit(2).alias("_neutral")).distinct()
+    scored = metrics.join(scores, [within, key]).join(undated, within, "left")
+    return scored.withColumns(
+        {
+            "R": F.coalesce("_neutral", 5 - F.col("R"), F.lit(2)).cast("int"),
+            "F": F.coalesce("F", F.lit(2)).cast("int"),
+            "M": F.coalesce("M", F.lit(2)).cast("int"),
+        }
+    ).drop("_neutral")
+
+
 def with_segments(scored: DataFrame) -> DataFrame:
     """Add RFM_Segment (digits), RFM_Score (sum) and the Segment name."""
     r, f, m = F.col("R"), F.col("F"), F.col("M")

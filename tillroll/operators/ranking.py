@@ -93,6 +93,19 @@ def ordinal_rank(
     return with_rank(rows, ranges, name).drop(_PART, _POS)
 
 
+def rank_within(df: DataFrame, order: Sequence[Column], group: str, name: str = "rank", size: str = "n") -> DataFrame:
+    """``df`` with ``name`` = 1..n in ``order`` within each value of ``group``, and n as ``size``.
+
+    ``order`` must be unique within a group, and ``group`` not NULL. There may be any
+    number of groups, and one of them may hold most rows: it spans several ranges.
+    """
+    rows, ranges = ranged_rows(df, order, group=group)
+    sizes = ranges.withColumn(size, F.sum("_n").over(Window.partitionBy(group)))
+    return rows.join(sizes, [_PART, group]).select(
+        *df.columns, (F.col("_before") + F.col(_POS) - F.col("_first") + 1).alias(name), size
+    )
+
+
 def running_total(
     df: DataFrame,
     order: Sequence[Column],

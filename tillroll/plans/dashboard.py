@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import approx, baskets
 from tillroll.operators import customers as cust
+from tillroll.operators import movements
 from tillroll.operators import prepare as prep
 from tillroll.operators import quality
 from tillroll.operators import sales
@@ -275,6 +276,19 @@ def customer_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trends.customer_cohorts(prepared(spark, tables_dir))
 
 
+# Drilling down and moving between segments ----------------------------------------------
+
+def revenue_drilldown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue, units, customers and orders by period, country and segment, at every level."""
+    lines = checkpointed(prepared(spark, tables_dir))
+    return movements.revenue_drilldown(lines, cust.customer_table(lines))
+
+
+def segment_migration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many customers moved from which segment to which, quarter by quarter."""
+    return movements.segment_migration(prepared(spark, tables_dir))
+
+
 # Products bought together ---------------------------------------------------------------
 
 def basket_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
