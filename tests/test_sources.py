@@ -6,13 +6,15 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from tests.conftest import data_dir
 from tests.fixtures import EDGE_CSV
 from tillroll.functions.csv import csv_fields
 from tillroll.functions.numbers import whole_number
 from tillroll.operators.prepare import prepare_lines
 from tillroll.operators.sales import kpis
+from tillroll.plans import dashboard, history, sales_load
 from tillroll.sources import uploads as up
-from tillroll.sources.sinks import append_table, replace_path, replace_table
+from tillroll.sources.sinks import add_new_rows, append_table, replace_path, replace_table
 
 
 def test_upload_files_from_folder(spark, scratch_dir):
@@ -45,6 +47,41 @@ def test_named_tables_are_replaced_and_appended_to(spark):
     assert replace_table(spark.range(2), name).count() == 2
     assert replace_table(spark.table(name).filter("id > 0"), name).count() == 1
     assert append_table(spark.range(2), name).count() == 3
+    # other columns, and the type as well
+    assert replace_table(spark.range(5).selectExpr("cast(id AS string) AS code"), name).dtypes == [("code", "string")]
+
+
+def test_a_replacement_that_breaks_keeps_the_old_rows(spark):
+    name = "sinks_test_broken"
+    before = replace_table(spark.range(3), name)
+    breaks = F.when(F.col("id") < 4, F.col("id")).otherwise(F.raise_error(F.lit("bad line")).cast("long"))
+    for store in (replace_table, append_table):
+        with pytest.raises(Exception, match="bad line"):
+            store(spark.range(0, 5, 1, 5).select(breaks.alias("id")), name)
+        assert spark.table(name).count() == 3
+    assert replace_table(spark.range(9), name).count() == 9
+    assert before.count() == 3  # whoever reads the old version can finish
+
+
+def test_new_rows_are_added_once(spark):
+    schema = "a string, b double"
+    old = [("x", 1.0), ("x", 1.0), (None, None), ("X", None)]
+    new = [("x", 1.0), ("x ", 1.0), ("x ", 1.0), (None, None), (None, 2.0), ("X", None)]
+    name = "sinks_test_history"
+    replace_table(spark.createDataFrame(old, schema), name)
+    for _ in range(2):
+        found = add_new_rows(spark.createDataFrame(new, schema).select("b", "a"), name)
+        assert sorted(map(tuple, found.collect()), key=str) == sorted([*old, ("x ", 1.0), (None, 2.0)], key=str)
+
+
+def test_stored_tables_of_a_shop_last(spark):
+    tables = data_dir("sf0.001/.")  # a spelling that no other test uses, so the tables are new
+    once = dashboard.prepared(spark, tables).count()
+    assert [dashboard.sink_replace(spark, tables).count() for _ in range(2)] == [once, once]
+    start = sales_load.sink_append(spark, tables).count()
+    rows = sales_load.cleaned_sales(spark, tables).count()
+    assert sales_load.sink_append(spark, tables).count() == start + rows
+    assert history.invoice_history_load(spark, tables).exceptAll(history.invoice_history_load(spark, tables)).count() == 0
 
 
 def test_csv_fields_as_the_csv_module_reads_them(spark):

@@ -14,12 +14,12 @@ import argparse
 import inspect
 import sys
 
-from tillroll.plans import dashboard, reports, sales_load, uploads
+from tillroll.plans import dashboard, history, reports, sales_load, uploads
 
 
 def jobs() -> dict:
     found = {}
-    for module in (dashboard, sales_load, uploads, reports):
+    for module in (dashboard, sales_load, uploads, history, reports):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             params = list(inspect.signature(fn).parameters)
             if fn.__module__ == module.__name__ and params[:2] == ["spark", "tables_dir"] and not name.startswith("_"):

@@ -12,8 +12,8 @@ from tillroll.operators import prepare as prep
 from tillroll.operators import quality
 from tillroll.operators import sales
 from tillroll.operators import trends
-from tillroll.session import checkpointed, work_dir
-from tillroll.sources.sinks import replace_path
+from tillroll.session import checkpointed, lasting_name, work_dir
+from tillroll.sources.sinks import replace_path, replace_table
 from tillroll.sources.tables import read_invoice_lines, table_path
 
 
@@ -60,8 +60,8 @@ def prepared_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sink_replace(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Store prepared lines in a table, replacing its content, and read it back."""
-    return replace_path(prepared(spark, tables_dir), work_dir(spark, "prepared_store"))
+    """Store prepared lines in the shop's table of them, replacing its content, and read it back."""
+    return replace_table(prepared(spark, tables_dir), lasting_name("prepared_lines", tables_dir))
 
 
 # Headline figures, products and countries -----------------------------------------

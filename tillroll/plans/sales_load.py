@@ -7,14 +7,16 @@ reports the ten products with the most revenue from what it stored.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import prepare as prep
 from tillroll.operators import quality
 from tillroll.operators import sales
-from tillroll.session import work_dir
+from tillroll.session import lasting_name
 from tillroll.sources import feed
-from tillroll.sources.sinks import append_path, replace_path
+from tillroll.sources.sinks import append_table, replace_path, replace_table
 from tillroll.sources.tables import read_daily_sales, read_feed_lines, table_path
 
 
@@ -64,8 +66,8 @@ def sales_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sink_append(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Append the cleaned daily sales to a new stored table and read it back."""
-    return append_path(cleaned_sales(spark, tables_dir), work_dir(spark, "sales_store"))
+    """Append the cleaned daily sales to the shop's stored sales and read them back; each call adds them once more."""
+    return append_table(cleaned_sales(spark, tables_dir), lasting_name("appended_sales", tables_dir))
 
 
 def scan_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -85,21 +87,22 @@ def merge_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sales.merge_totals(earlier, batch)
 
 
-def load_sales(lines: DataFrame, target: str, n: int = 10) -> DataFrame:
-    """Replace the stored sales table at ``target`` with the cleaned feed; top ``n`` by revenue.
+def load_sales(lines: DataFrame, target: str, n: int = 10, store: Callable[[DataFrame, str], DataFrame] = replace_path) -> DataFrame:
+    """Replace the stored sales table ``target`` with the cleaned feed; top ``n`` by revenue.
+
+    ``store`` says whether ``target`` is a path or, with ``replace_table``, a catalog table.
 
     The source is resolved before the old table is replaced, and the report
     is computed from the stored table, not by parsing the feed again.
     """
-    stored = replace_path(feed.cleaned_feed(lines), target)
+    stored = store(feed.cleaned_feed(lines), target)
     return sales.top_products_by_revenue(stored, n)
 
 
 def sales_etl(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whole sales load of the landed feed; returns the top 10 products by revenue."""
-    return load_sales(feed_lines(spark, tables_dir), work_dir(spark, "sales_table")).select(
-        "product_id", "revenue"
-    )
+    target = lasting_name("sales", tables_dir)
+    return load_sales(feed_lines(spark, tables_dir), target, store=replace_table).select("product_id", "revenue")
 
 
 def _feed_sql(body: str) -> str:

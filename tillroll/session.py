@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+import zlib
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -36,6 +37,25 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{base}/tillroll/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def lasting_dir(spark: SparkSession) -> str:
+    """Folder for what later runs find again: stored tables, landed files, streaming progress.
+
+    It lies under the ``spark.checkpoint.dir`` setting. A session that only has a
+    folder set with ``setCheckpointDir`` keeps these things for as long as it lives.
+    """
+    own = checkpoint_dir(spark)
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    return f"{(configured or own).rstrip('/')}/tillroll/lasting"
+
+
+def lasting_name(name: str, tables_dir: str) -> str:
+    """``name`` with a short mark of the folder that a shop's tables come from.
+
+    Every shop's folder has stored tables of its own; the same folder finds them again.
+    """
+    return f"{name}_{zlib.crc32(tables_dir.rstrip('/').encode()):08x}"
+
+
 def checkpointed(df: DataFrame) -> DataFrame:
     """``df`` computed once and kept in the session's checkpoint folder."""
     checkpoint_dir(df.sparkSession)

@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import uuid
+from functools import reduce
+from operator import and_
 
-from tillroll.session import work_dir
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tillroll.session import lasting_dir, work_dir
 
 
 def _computed(df: DataFrame) -> DataFrame:
     """``df`` written to a folder of its own and read back.
 
-    A replaced table is deleted before the new rows are written. With the rows
-    computed beforehand, a job that fails leaves the old table as it was.
+    A job that fails while computing rows has not touched the table they are for.
     """
-    path = work_dir(df.sparkSession, "replacement")
+    path = work_dir(df.sparkSession, "computed")
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
@@ -26,20 +30,50 @@ def _exists(df: DataFrame, path: str) -> bool:
 def replace_table(df: DataFrame, name: str, fmt: str = "parquet") -> DataFrame:
     """Replace the catalog table ``name`` with ``df`` and return the table as stored.
 
-    If computing ``df`` fails, the old table keeps its content.
+    The rows are written to a folder of their own. Only when they are complete does
+    the catalog point the name there, in one step, so a job that breaks at any
+    time leaves the old rows in place, and readers never see half a table. Only a
+    change of columns takes two steps. Earlier versions stay on disk.
     """
-    if df.sparkSession.catalog.tableExists(name):
-        df = _computed(df)
-    df.write.mode("overwrite").format(fmt).saveAsTable(name)
-    return df.sparkSession.table(name)
+    spark = df.sparkSession
+    path = f"{lasting_dir(spark)}/tables/{name}/{uuid.uuid4().hex[:12]}"
+    df.write.format(fmt).save(path)
+    if spark.catalog.tableExists(name):
+        if spark.table(name).dtypes == df.dtypes:
+            spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+            spark.catalog.refreshTable(name)
+            return spark.table(name)
+        spark.sql(f"DROP TABLE {name}")  # its files stay
+    return spark.catalog.createTable(name, path, fmt, df.schema)
 
 
 def append_table(df: DataFrame, name: str, fmt: str = "parquet") -> DataFrame:
-    """Append ``df`` to the catalog table ``name``, creating it when absent."""
+    """Append ``df`` to the catalog table ``name``, creating it when absent; rows already there stay as they are."""
+    if not df.sparkSession.catalog.tableExists(name):
+        return replace_table(df, name, fmt)
     df.write.mode("append").format(fmt).saveAsTable(name)
     return df.sparkSession.table(name)
 
 
+def add_new_rows(df: DataFrame, name: str) -> DataFrame:
+    """Append those rows of ``df`` that the catalog table ``name`` does not hold yet, once each.
+
+    Rows are the same if all columns are equal; NULL equals NULL. So loading the same
+    rows again adds nothing, and the order of loads does not matter. The stored
+    table is read, but only rows that ``df`` holds too leave the scan: it is not
+    shuffled while ``df`` is small enough to be broadcast.
+    """
+    table = df.sparkSession.table(name)
+    rows = _computed(df.select(table.columns).distinct())  # files have a known size, so Spark can decide to broadcast them
+
+    def same(other: DataFrame) -> Column:
+        return reduce(and_, [other[c].eqNullSafe(rows[c]) for c in table.columns])
+
+    known = table.join(rows, same(table), "left_semi").distinct().alias("known")
+    in_known = reduce(and_, [F.col(f"known.{c}").eqNullSafe(rows[c]) for c in table.columns])
+    return append_table(_computed(rows.join(known, in_known, "left_anti")), name)
+
+
 def replace_path(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
     """Replace the table stored at ``path`` and return it read back.
 
