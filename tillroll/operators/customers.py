@@ -242,6 +242,23 @@ def customer_table(prepared: DataFrame, countries: bool = False) -> DataFrame:
     return with_segments(with_quartile_scores(metrics))
 
 
+def customer_tables(prepared: DataFrame, within: str) -> DataFrame:
+    """The columns of :func:`customer_table` for each group ``within``, whose lines alone count there.
+
+    For any number of groups in one pass. ``within`` is not NULL.
+    """
+    profile = checkpointed(prepared.groupBy(within, "CustomerID").agg(*_profile_aggregates()))
+    snapshots = profile.groupBy(within).agg((F.max("last_purchase_date") + F.expr("INTERVAL 1 DAY")).alias("_snapshot"))
+    metrics = profile.join(snapshots, within).withColumns(
+        {
+            "Recency": elapsed_days(F.col("_snapshot"), F.col("last_purchase_date")),
+            "Frequency": F.col("total_transactions"),
+            "MonetaryValue": F.col("total_revenue"),
+        }
+    )
+    return with_segments(scores_within(with_clv(metrics.drop("_snapshot")), within))
+
+
 def rfm_segments(customers: DataFrame) -> DataFrame:
     """RFM metrics, scores, code, total score and segment per customer."""
     return customers.select(*RFM_COLUMNS)
@@ -336,6 +353,12 @@ def customer_revenue_share(profile: DataFrame) -> DataFrame:
     )
 
 
+def bin_of(value: Column, lo: Column, hi: Column, bins: int) -> Column:
+    """Bin 1..``bins`` of a value between ``lo`` and ``hi``; the maximum is in the last one, or in 1 if all are equal."""
+    place = F.floor((value - lo) * F.lit(float(bins)) / (hi - lo)) + 1
+    return F.when(hi == lo, F.lit(1)).otherwise(F.least(place, F.lit(bins))).cast("int")
+
+
 def equal_bins(values: DataFrame, column: str, bins: int = HISTOGRAM_BINS) -> DataFrame:
     """Rows per range of ``column`` in ``bins`` equal bins over [min, max], empty bins included.
 
@@ -347,10 +370,7 @@ def equal_bins(values: DataFrame, column: str, bins: int = HISTOGRAM_BINS) -> Da
     lo = valued.select(F.min("_v")).scalar()
     hi = valued.select(F.max("_v")).scalar()
     width = (hi - lo) / F.lit(float(bins))
-    bin_of = F.when(hi == lo, F.lit(1)).otherwise(
-        F.least(F.floor((F.col("_v") - lo) * F.lit(float(bins)) / (hi - lo)) + 1, F.lit(bins))
-    )
-    counts = valued.groupBy(bin_of.cast("int").alias("bin")).agg(F.count(F.lit(1)).alias("count"))
+    counts = valued.groupBy(bin_of(F.col("_v"), lo, hi, bins).alias("bin")).agg(F.count(F.lit(1)).alias("count"))
     spark = values.sparkSession
     edges = (
         spark.range(1, bins + 1)

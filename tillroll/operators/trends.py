@@ -91,15 +91,18 @@ def period(freq: str) -> Period:
     return PERIODS[name]
 
 
-def gap_filled(totals: DataFrame, p: Period, start: str, values: dict[str, Column]) -> DataFrame:
-    """One row per period from the first to the last start in ``totals``.
+def gap_filled(
+    totals: DataFrame, p: Period, start: str, values: dict[str, Column], within: str | None = None
+) -> DataFrame:
+    """One row per period from the first to the last start in ``totals``, or in each group ``within``.
 
     Each total row also emits the empty periods up to the next start, with
     the ``values`` expressions' zero. ``totals`` holds one row per period
     with data, so the window that finds the next start orders a table whose
     size is set by the time span, not by the number of lines.
     """
-    by_start = Window.orderBy(start)
+    groups = [within] if within else []
+    by_start = Window.partitionBy(*groups).orderBy(start)
     with_next = totals.withColumn("_next", F.lead(start).over(by_start))
     last_of_gap = F.coalesce(F.col("_next") - F.expr(p.step), F.col(start))
     spread = with_next.select(
@@ -107,6 +110,7 @@ def gap_filled(totals: DataFrame, p: Period, start: str, values: dict[str, Colum
     )
     own = F.col("_period") == F.col(start)
     return spread.select(
+        *groups,
         F.col("_period").alias(start),
         *[F.when(own, F.col(name)).otherwise(zero).alias(name) for name, zero in values.items()],
     )

@@ -11,6 +11,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.operators import demand
 from tillroll.operators import prepare as prep
 from tillroll.operators import quality
 from tillroll.operators import sales
@@ -60,6 +61,11 @@ def sales_daily_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sales.sales_daily_revenue(cleaned_sales(spark, tables_dir))
 
 
+def product_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly units expected of every product, for the next four weeks and, as a test, the last four."""
+    return demand.product_demand_forecast(daily_sales(spark, tables_dir))
+
+
 def sales_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One-row report of dropped, filled, unranked, malformed and repeated sales rows."""
     return quality.sales_quality_report(daily_sales(spark, tables_dir))

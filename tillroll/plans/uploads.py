@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.session import work_dir
+from tillroll.operators.customers import CLV_COLUMNS, RFM_COLUMNS, customer_tables
+from tillroll.operators.dashboards import dashboards
+from tillroll.session import lasting_name, work_dir
 from tillroll.sources import uploads as up
-from tillroll.sources.sinks import replace_path
+from tillroll.sources.sinks import replace_path, replace_table
 from tillroll.sources.tables import read_upload_lines, table_path
 
 
@@ -52,3 +54,16 @@ def upload_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Check every upload and store the rejected ones with their reasons."""
     rejected = up.upload_validation(upload_lines(spark, tables_dir)).where(F.col("status") != up.OK)
     return replace_path(rejected, f"{work_dir(spark, 'uploads')}/quarantine")
+
+
+def upload_dashboard(spark: SparkSession, tables_dir: str, freq: str = "month", n: int = 10) -> DataFrame:
+    """The whole dashboard of every accepted upload, each from its own lines alone.
+
+    Also stores the segments and the lifetime value of every upload's customers.
+    ``freq`` picks the trend period and ``n`` the number of top products.
+    """
+    lines = prepare_transactions(spark, tables_dir)
+    customers = replace_table(customer_tables(lines, "upload_id"), lasting_name("upload_customers", tables_dir))
+    for name, columns in {"upload_rfm_segments": RFM_COLUMNS, "upload_lifetime_values": CLV_COLUMNS}.items():
+        replace_table(customers.select("upload_id", *columns), lasting_name(name, tables_dir))
+    return dashboards(lines, customers, "upload_id", freq, n)
