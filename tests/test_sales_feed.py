@@ -135,7 +135,7 @@ def test_streams_resume_and_match_batch(spark, scratch_dir):
     assert again == top
 
     batch = feed.cleaned_feed(feed.read_sales_files(spark, land))
-    stored = spark.read.parquet(f"{work}/sales")
+    stored = spark.read.parquet(f"{work}/sales").drop("batch")
     assert sorted(stored.collect()) == sorted(batch.collect())
     expected_top = load_sales(feed.read_sales_files(spark, land), f"{scratch_dir}/batch").collect()
     assert [(r["product_id"], r["revenue"]) for r in top] == [(r["product_id"], r["revenue"]) for r in expected_top]
@@ -193,6 +193,31 @@ def test_a_folder_names_its_file_as_text(spark, scratch_dir):
     assert {r["file_name"] for r in feed.read_sales_files(spark, f"{scratch_dir}/in").collect()} == {"0012"}
 
 
+def test_streams_read_a_large_file_in_splits(spark, scratch_dir):
+    files = {"big [1].csv": "date,product_id,quantity,revenue\n" + "\n".join(f"2024-01-02,{i % 5},1,{i}" for i in range(3000))}
+    _land(f"{scratch_dir}/in", files)
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4000")
+    try:
+        assert feed.read_sales_files(spark, f"{scratch_dir}/in", [f"{scratch_dir}/in/big [1].csv"]).rdd.getNumPartitions() > 5
+        rows = sales_feed.append_sales(spark, f"{scratch_dir}/in", f"{scratch_dir}/sales", f"{scratch_dir}/ck").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert sorted((r["line_no"], r["product_id"], int(r["revenue"])) for r in rows) == [(i + 2, i % 5, i) for i in range(3000)]
+
+
+def test_a_batch_that_breaks_is_repeated_whole(spark, scratch_dir):
+    land, work = f"{scratch_dir}/landing", f"{scratch_dir}/work"
+    good, bad = "date,product_id,quantity,revenue\n2024-01-02,7,1,5.5\n", "date,product_id,quantity,revenue\n2024-01-02,7,1,oops\n"
+    assert sales_feed.append_sales(spark, scratch_dir, f"{work}/none", f"{work}/ck-none").count() == 0
+    _land(land, {"a.csv": good, "b.csv": bad})
+    with pytest.raises(Exception):
+        sales_feed.incremental_sales_etl(spark, land, work)
+    _land(land, {"b.csv": good})  # mended
+    for _ in range(2):
+        assert [float(r["revenue"]) for r in sales_feed.incremental_sales_etl(spark, land, work).collect()] == [11.0]
+
+
 def test_streams_keep_a_file_name_of_digits(spark, scratch_dir):
     _land(f"{scratch_dir}/in/file_name=0012", {"part.txt": EDGE_SALES})
     sales_feed.append_sales(spark, f"{scratch_dir}/in", f"{scratch_dir}/sales", f"{scratch_dir}/ck")

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 PARTS = 16  # tasks over which a join to headers can spread one file
 
 
-def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """(file_name, line_no, content) of every line in a folder of text files.
+def numbered_lines(spark: SparkSession, path: str, files: Sequence[str] | None = None) -> DataFrame:
+    """(file_name, line_no, content) of every line in a folder of text files, or in some ``files`` of it.
 
     ``content`` holds the line's bytes as they are, without its end (``\\n`` or
     ``\\r\\n``); ``line_no`` starts at 1. A large file is read in many splits:
@@ -17,10 +20,11 @@ def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     the splits before it. Files may also sit in ``file_name=<name>`` folders,
     which then name them.
     """
-    reader = spark.read.option("lineSep", "\n")
-    named = "file_name" in reader.text(path).columns
-    files = reader.schema("value string, file_name string").text(path) if named else reader.text(path)
-    lines = files.select(
+    reader = spark.read.option("lineSep", "\n").option("basePath", path)
+    chosen = [re.sub(r"([][{}*?\\])", r"\\\1", file) for file in files] if files else path  # names are no patterns
+    named = "file_name" in reader.text(chosen).columns
+    read = reader.schema("value string, file_name string").text(chosen) if named else reader.text(chosen)
+    lines = read.select(
         (F.col("file_name") if named else F.col("_metadata.file_name")).alias("file_name"),
         F.col("_metadata.file_path").alias("_file"),
         F.col("_metadata.file_block_start").alias("_split"),

@@ -6,7 +6,7 @@ import uuid
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.session import lasting_dir, work_dir
@@ -22,9 +22,10 @@ def _computed(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def _exists(df: DataFrame, path: str) -> bool:
-    hadoop = df.sparkSession.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop.getFileSystem(df.sparkSession.sparkContext._jsc.hadoopConfiguration()).exists(hadoop)
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is anything at ``path``, on whatever storage it names."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop)
 
 
 def replace_table(df: DataFrame, name: str, fmt: str = "parquet") -> DataFrame:
@@ -79,7 +80,7 @@ def replace_path(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
 
     If computing ``df`` fails, the old table keeps its content.
     """
-    if _exists(df, path):
+    if path_exists(df.sparkSession, path):
         df = _computed(df)
     df.write.mode("overwrite").format(fmt).save(path)
     return df.sparkSession.read.format(fmt).load(path)
