@@ -2,11 +2,12 @@
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
 from tests.oracle import assert_same
-from tillroll.llm import exact_copies, near_copies, passages
+from tillroll.llm import exact_copies, membership, near_copies, passages
 from tillroll.llm.components import connected_components
 
 
@@ -30,6 +31,18 @@ def test_exact_copies_of_odd_rows(make_docs, odd_rows):
     assert exact_copies.find_exact_copies(make_docs([])).count() == 0
 
 
+@pytest.mark.parametrize("broadcast_blocks", [membership.BROADCAST_BLOCKS, 0])
+def test_unique_texts_pass_through_at_any_size(spark, monkeypatch, broadcast_blocks):
+    monkeypatch.setattr(membership, "BROADCAST_BLOCKS", broadcast_blocks)
+    for n in (3_000, 30_000, 300_000):
+        ids = spark.range(n).withColumn("digest", F.sha2(F.col("id").cast("string"), 256))
+        copies = ids.limit(50)
+        marked = exact_copies.with_repeated(ids, ids.unionByName(copies))
+        # all copies are found, and few others are taken for one
+        assert marked.join(copies, "id").filter("repeated").count() == 50
+        assert marked.filter("repeated").count() <= 50 + 0.01 * n
+
+
 def test_components_of_chains_and_stars(spark):
     chain = [(i, i + 1) for i in range(40)]
     star = [(100, i) for i in range(101, 160)]

@@ -1,8 +1,8 @@
 """Exact duplicate removal with a two-pass Bloom filter.
 
-The first pass hashes every text and keeps, in a filter of fixed size, the
-digests that may occur twice. The second pass sends only the rows that the
-filter names to the shuffle; all others are unique and pass straight through.
+The first pass hashes every text and keeps, in a filter that grows with the
+table, the digests that may occur twice. The second pass sends only the rows that
+the filter names to the shuffle; all others are unique and pass straight through.
 
 Texts are equal when they are identical after each run of white space
 (space, tab to carriage return) becomes one space; a missing text counts as
@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.membership import key_filter, probe
+from tillroll.llm.membership import blocks_for, key_filter, probe
 from tillroll.llm.store import read_table, stored
 
 EXACT_COPIES_SQL = r"""
@@ -33,6 +33,12 @@ def text_digest(text: Column) -> Column:
     return F.unhex(F.sha2(F.regexp_replace(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+", " "), 256))
 
 
+def with_repeated(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """``rows`` and whether their ``digest`` may occur twice in ``keys``, which has one row for each of them."""
+    blocks = blocks_for(keys.count())
+    return probe(rows, "digest", key_filter(keys, "digest", at_least=2, blocks=blocks), "repeated", blocks)
+
+
 def find_exact_copies(docs: DataFrame) -> DataFrame:
     """One row per document: doc_id, keep_id, group_size, kept, text_sha256.
 
@@ -41,7 +47,7 @@ def find_exact_copies(docs: DataFrame) -> DataFrame:
     keep_id is null and every row is kept.
     """
     rows = stored(docs.select("doc_id", text_digest(F.col("text")).alias("digest")), "text-digests")
-    marked = probe(rows, "digest", key_filter(rows, "digest", at_least=2), "repeated")
+    marked = with_repeated(rows, rows)
     single = marked.filter(~F.col("repeated")).select(
         "doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), "digest"
     )
@@ -67,7 +73,7 @@ def drop_exact_copies(docs: DataFrame) -> DataFrame:
     share the smallest doc_id, one stays.
     """
     rows = docs.select(F.struct("*").alias("row"), text_digest(F.col("text")).alias("digest"))
-    marked = probe(rows, "digest", key_filter(rows.select("digest"), "digest", at_least=2), "repeated")
+    marked = with_repeated(rows, rows.select("digest"))
     doc_id = F.col("row.doc_id")
     order = F.struct(doc_id.isNull(), doc_id, F.xxhash64("row"))
     first = marked.filter("repeated").groupBy("digest").agg(F.min_by("row", order).alias("row"))

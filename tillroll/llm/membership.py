@@ -14,6 +14,13 @@ from pyspark.sql import functions as F
 BLOCK_BITS = 32768  # bits that bitmap_construct_agg keeps in one bitmap
 BLOCKS = 4096
 PROBES = 3
+BROADCAST_BLOCKS = 65536
+BITS_FOR_A_KEY = 16
+
+
+def blocks_for(keys: int) -> int:
+    """Blocks with which fewer than one in a hundred keys passes wrongly."""
+    return max(1, -(-keys * BITS_FOR_A_KEY // BLOCK_BITS))
 
 
 def _block(key: Column, blocks: int) -> Column:
@@ -43,7 +50,8 @@ def key_filter(keys: DataFrame, column: str, at_least: int = 1, blocks: int = BL
 def probe(df: DataFrame, column: str, filter_table: DataFrame, result: str, blocks: int = BLOCKS) -> DataFrame:
     """``df`` with a boolean column ``result``: false only if the filter lacks the key."""
     key = F.col(column)
-    bitmaps = F.broadcast(filter_table.select(F.col("block").alias("_block"), F.col("bitmap").alias("_bitmap")))
+    bitmaps = filter_table.select(F.col("block").alias("_block"), F.col("bitmap").alias("_bitmap"))
+    bitmaps = F.broadcast(bitmaps) if blocks <= BROADCAST_BLOCKS else bitmaps
     hits = [
         F.getbit(F.conv(F.hex(F.substring("_bitmap", (bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("long"), bit % 8) == 1
         for bit in _bits(key)
