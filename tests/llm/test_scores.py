@@ -110,6 +110,9 @@ def test_source_mix_of_odd_rows(make_docs, odd_rows):
     docs = make_docs(odd_rows, None)
     mixed = source_mix.mix_sources(docs, source_mix.source_rates(docs))
     assert mixed.columns == [*docs.columns, "copy"]
+    named = docs.withColumn("Copy", F.lit("mine"))
+    assert source_mix.mix_sources(named, source_mix.source_rates(named), number=None).columns == named.columns
+    assert source_mix.mix_sources(named, source_mix.source_rates(named)).columns == mixed.columns
     empty = make_docs([])
     assert source_mix.mix_sources(empty, source_mix.source_rates(empty)).count() == 0
 

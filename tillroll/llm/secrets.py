@@ -23,6 +23,7 @@ from tillroll.llm.store import read_table, stored
 GAP = "\0"  # any text, in a pattern's alternatives
 MOST_ALTERNATIVES = 64  # a pattern with more is treated as less specific from there on
 MOST_TRIGRAMS = 60  # of one alternative; fewer only make the query less selective
+PART = 300  # matches of a text that are placed at once
 
 
 @dataclass(frozen=True)
@@ -133,8 +134,21 @@ def _spans(text: Column, rule: Rule, order: int) -> Column:
             F.when(m["value"] >= rule.least, F.concat(state["spans"], F.array(span))).otherwise(state["spans"]).alias("spans"),
         )
 
-    start = F.struct(F.lit(0).cast("long").alias("at"), empty.alias("spans"))
-    return F.when(F.regexp_like(text, pattern), F.aggregate(lengths, start, place, lambda s: s["spans"])).otherwise(empty)
+    # An array that grows match by match is copied each time, so matches are placed in parts.
+    def place_part(state, part):
+        start = F.struct(state["at"].alias("at"), empty.alias("spans"))
+        placed = F.array(F.aggregate(part, start, place))
+        return F.transform(
+            placed, lambda p: F.struct(p["at"].alias("at"), F.concat(state["parts"], F.array(p["spans"])).alias("parts"))
+        )[0]
+
+    def in_parts(matches: Column) -> Column:
+        return F.transform(F.sequence(F.lit(1), F.size(matches), F.lit(PART)), lambda i: F.slice(matches, i, PART))
+
+    parts = F.transform(F.array(lengths), in_parts)[0]  # a lambda's argument is computed only once
+    start = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast(f"array<{kind}>").alias("parts"))
+    spans = F.aggregate(parts, start, place_part, lambda s: F.flatten(s["parts"]))
+    return F.when(F.regexp_like(text, pattern), spans).otherwise(empty)
 
 
 def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:

@@ -65,11 +65,12 @@ def _uniform(row_hash: Column) -> Column:
     return F.shiftrightunsigned(row_hash, 11) * F.lit(2.0**-53)
 
 
-def mix_sources(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
+def mix_sources(docs: DataFrame, rates: DataFrame, seed: int = 0, number: str | None = "copy") -> DataFrame:
     """Repeat each document by its Poisson count and shuffle all copies.
 
-    The result has the columns of ``docs`` and ``copy``, which numbers the
-    copies of a document from 1 (a column of that name is replaced). Documents
+    The result has the columns of ``docs`` and one called ``number``, which counts
+    the copies of a document from 1 (a column of that name, in upper or lower case,
+    is replaced). With None, the columns stay just as they are. Documents
     that draw 0 are absent. Repeated rows draw the same count. Null ids and
     texts are allowed.
     """
@@ -89,8 +90,9 @@ def mix_sources(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
         .select("row", F.explode(F.sequence(F.lit(1).cast("long"), "times")).alias("copy"))
         .withColumn("place", F.xxhash64("row.doc_id", "row.text", "copy", F.lit(seed + 1)))
     )
-    columns = [F.col("row")[c].alias(c) for c in docs.columns if c != "copy"]
-    return drawn.repartition("place").sortWithinPartitions("place").select(*columns, "copy")
+    columns = [F.col("row")[c].alias(c) for c in docs.columns if number is None or c.lower() != number.lower()]
+    counted = [] if number is None else [F.col("copy").alias(number)]
+    return drawn.repartition("place").sortWithinPartitions("place").select(*columns, *counted)
 
 
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -61,21 +61,26 @@ def _short_hash(host: Column, path_head: Column) -> Column:
     return F.hash(host, path_head)
 
 
+def _occurrences(column: str, sign: str) -> Column:
+    return F.length(column) - F.length(F.replace(F.col(column), F.lit(sign), F.lit("")))
+
+
 def _to_last_slash(path: Column) -> Column:
     return F.regexp_extract(path, r"(?s)^(.*/)?", 0)
 
 
-def _host_suffixes(host: Column) -> Column:
-    labels = F.split(host, r"\.", -1)
+def _host_suffixes(host: Column, most: int) -> Column:
+    """Ends of a host with up to ``most`` labels."""
+    labels = F.split(F.substring_index(host, ".", -most), r"\.", -1)
     n = F.size(labels)
     return F.transform(F.sequence(F.lit(1), n), lambda i: F.array_join(F.slice(labels, i, n), "."))
 
 
-def _path_heads(path: Column) -> Column:
-    parts = F.split(path, "/", -1)
-    n = F.size(parts)
-    heads = F.transform(F.sequence(F.lit(1), n), lambda i: F.concat(F.array_join(F.slice(parts, 1, i), "/"), F.lit("/")))
-    return F.when(n > 1, F.concat(F.array(F.lit("")), F.slice(heads, 1, n - 1))).otherwise(F.array(F.lit("")))
+def _path_heads(path: Column, most: int) -> Column:
+    """Starts of a path with 0 to ``most`` slashes, each up to and with its last one."""
+    slashes = F.least(F.size(F.split(path, "/", -1)) - 1, F.lit(most))
+    counts = F.sequence(F.lit(0), slashes)
+    return F.transform(counts, lambda n: F.when(n > 0, F.concat(F.call_function("substring_index", path, F.lit("/"), n), F.lit("/"))).otherwise(""))
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> DataFrame:
@@ -97,7 +102,10 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     urls = pages.select(
         F.monotonically_increasing_id().alias("row"), "page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path")
     )
-    expanded = urls.withColumn("suffix", F.explode(_host_suffixes(F.col("host")))).withColumn("head", F.explode(_path_heads(F.col("path"))))
+    # No rule fits longer ends of a host or starts of a path than the rules have themselves.
+    labels, slashes = rules.select(F.max(_occurrences("host", ".")) + 1, F.max(_occurrences("path", "/"))).first()
+    suffixes, heads = _host_suffixes(F.col("host"), labels or 1), _path_heads(F.col("path"), slashes or 0)
+    expanded = urls.withColumn("suffix", F.explode(suffixes)).withColumn("head", F.explode(heads))
     matched = expanded.withColumn("key", _short_hash(F.col("suffix"), F.col("head"))).join(keyed, "key", "left")
     start = F.substring(F.col("path"), F.lit(1), F.length("rule_path"))
     fits = F.sha2(F.concat_ws("\n", F.col("suffix"), start), 256) == F.col("digest")
