@@ -35,7 +35,7 @@ def keep_dissimilar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents repeated or thinned out so that sources are more even, in random order."""
-    return mix_sources(docs, source_rates(docs)).select(docs.columns)
+    return mix_sources(docs, source_rates(docs), number=None)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
