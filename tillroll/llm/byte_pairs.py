@@ -24,7 +24,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.broadcasts import to_workers
+from tillroll.llm.broadcasts import built_by_workers
 from tillroll.llm.store import read_table
 
 #: How the tokenizer cuts a text into words before merging bytes.
@@ -175,7 +175,7 @@ def load_vocabulary(spark: SparkSession, path: str | None = None) -> Broadcast:
     environment variable TOKENIZER_DIR names.
     """
     file = Path(path or Path(os.environ["TOKENIZER_DIR"]) / "byte_bpe_50k.json")
-    return to_workers(spark, ByteLevelVocabulary(file.read_text(encoding="utf-8")))
+    return built_by_workers(spark, ByteLevelVocabulary, file.read_text(encoding="utf-8"))
 
 
 def decode_ids(packed: Column, vocabulary: Broadcast) -> Column:
