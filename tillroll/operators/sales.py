@@ -94,12 +94,17 @@ def invoice_totals(prepared: DataFrame) -> DataFrame:
 
 
 def country_kpis(prepared: DataFrame) -> DataFrame:
-    """Revenue, customers, orders and revenue per order for each country as written."""
+    """Revenue, customers, orders and revenue per order for each country as written.
+
+    As in :func:`kpis`, the distinct counts work on one row per invoice.
+    """
     return (
         prepared.where(F.col("Country").isNotNull())
+        .groupBy("Country", "InvoiceNo", "CustomerID")
+        .agg(F.sum("TotalPrice").alias("_revenue"))
         .groupBy("Country")
         .agg(
-            _revenue().alias("revenue"),
+            _revenue("_revenue").alias("revenue"),
             F.count_distinct("CustomerID").alias("customers"),
             F.count_distinct("InvoiceNo").alias("orders"),
         )

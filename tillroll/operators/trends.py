@@ -136,11 +136,13 @@ def monthly_active_customers(prepared: DataFrame) -> DataFrame:
     """Active customers, orders and revenue per calendar month, empty months as 0."""
     totals = (
         prepared.where(F.col("InvoiceDate").isNotNull())
-        .groupBy(_month(F.col("InvoiceDate")).alias("month"))
+        .groupBy(_month(F.col("InvoiceDate")).alias("month"), "InvoiceNo", "CustomerID")
+        .agg(F.sum("TotalPrice").alias("_revenue"))
+        .groupBy("month")
         .agg(
             F.count_distinct("CustomerID").alias("active_customers"),
             F.count_distinct("InvoiceNo").alias("orders"),
-            F.coalesce(F.sum("TotalPrice"), F.lit(0).cast(_DEC)).cast(_DEC).alias("revenue"),
+            F.coalesce(F.sum("_revenue"), F.lit(0).cast(_DEC)).cast(_DEC).alias("revenue"),
         )
     )
     zero = F.lit(0).cast("bigint")

@@ -10,6 +10,7 @@ from tillroll.operators import customers as cust
 from tillroll.operators import movements
 from tillroll.operators import prepare as prep
 from tillroll.operators import quality
+from tillroll.operators import retention
 from tillroll.operators import sales
 from tillroll.operators import trends
 from tillroll.session import checkpointed, lasting_name, work_dir
@@ -32,6 +33,11 @@ def customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cust.customer_table(prepared(spark, tables_dir))
 
 
+def lifetime_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Profile and projected value of every customer, without the ranks that segments take."""
+    return cust.with_clv(cust.customer_profile(prepared(spark, tables_dir)))
+
+
 # Preparation steps -----------------------------------------------------------
 
 def drop_anonymous(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -176,12 +182,12 @@ def rfm_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def customer_lifetime_value(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each customer's projected one-year value from order value and purchase rate."""
-    return cust.lifetime_value(customers(spark, tables_dir))
+    return cust.lifetime_value(lifetime_values(spark, tables_dir))
 
 
 def top_customers(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
     """The ``n`` customers with the highest projected lifetime value."""
-    return cust.top_customers(customers(spark, tables_dir), n)
+    return cust.top_customers(lifetime_values(spark, tables_dir), n)
 
 
 def segment_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -201,7 +207,7 @@ def clv_by_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def clv_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customers per lifetime-value range in 50 equal bins."""
-    return cust.clv_histogram(customers(spark, tables_dir))
+    return cust.clv_histogram(checkpointed(lifetime_values(spark, tables_dir)))
 
 
 def country_segment_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -289,6 +295,23 @@ def segment_migration(spark: SparkSession, tables_dir: str) -> DataFrame:
     return movements.segment_migration(prepared(spark, tables_dir))
 
 
+# Keeping customers ----------------------------------------------------------------------
+
+def revenue_bridge(spark: SparkSession, tables_dir: str, freq: str = "month") -> DataFrame:
+    """Each period's change in revenue by customers won, won back, grown, shrunk and lost."""
+    return retention.revenue_bridge(prepared(spark, tables_dir), freq)
+
+
+def reorder_reminders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products that customers buy regularly and are now late in reordering."""
+    return retention.reorder_reminders(checkpointed(prepared(spark, tables_dir)))
+
+
+def customer_score_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Last year's segments and lifetime values next to what the customers then bought."""
+    return retention.customer_score_backtest(checkpointed(prepared(spark, tables_dir)))
+
+
 # Products bought together ---------------------------------------------------------------
 
 def basket_rules(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from tillroll.operators import demand
 from tillroll.operators import prepare as prep
 from tillroll.operators import quality
 from tillroll.operators import sales
+from tillroll.operators import stock
 from tillroll.session import lasting_name
 from tillroll.sources import feed
 from tillroll.sources.sinks import append_table, replace_path, replace_table
@@ -66,6 +67,16 @@ def product_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     return demand.product_demand_forecast(daily_sales(spark, tables_dir))
 
 
+def stock_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every product's class by revenue (A, B, C) and by steadiness of demand (X, Y, Z)."""
+    return stock.stock_classes(daily_sales(spark, tables_dir))
+
+
+def sales_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days and products where the stored daily sales and the landed files differ."""
+    return stock.sales_reconciliation(cleaned_sales(spark, tables_dir), feed.cleaned_feed(feed_lines(spark, tables_dir)))
+
+
 def sales_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One-row report of dropped, filled, unranked, malformed and repeated sales rows."""
     return quality.sales_quality_report(daily_sales(spark, tables_dir))
