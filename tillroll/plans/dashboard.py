@@ -11,6 +11,7 @@ from tillroll.operators import movements
 from tillroll.operators import prepare as prep
 from tillroll.operators import quality
 from tillroll.operators import retention
+from tillroll.operators import returns
 from tillroll.operators import sales
 from tillroll.operators import trends
 from tillroll.session import checkpointed, lasting_name, work_dir
@@ -122,6 +123,11 @@ def product_return_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sales.product_return_rates(prepared(spark, tables_dir))
 
 
+def return_matching(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every returned unit with the sale it came from."""
+    return returns.return_matching(prepared(spark, tables_dir))
+
+
 def customer_country_spellings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customers seen under more than one country spelling."""
     return sales.customer_country_spellings(prepared(spark, tables_dir))
