@@ -201,22 +201,36 @@ def find_near_vectors(vectors: DataFrame, cosine: float = 0.98) -> DataFrame:
     precision, is at least ``cosine``. ``component_id`` is the smallest vec_id that
     links lead to. Vectors that are null, zero or hold nulls, NaN or infinity, and
     those without a label or vec_id, are linked with nothing. Vectors of different
-    length are never linked. Repeated rows are vectors of their own.
+    length are never linked. Repeated rows are vectors of their own. Columns other than
+    vec_id, label and embedding are not read; an empty table gives no rows.
     """
     text = F.concat_ws(",", F.transform("embedding", lambda x: x.cast("string")))
     usable = _usable(F.col("embedding")) & F.col("label").isNotNull() & F.col("vec_id").isNotNull()
+    # A power of two near the largest entry: dividing by it is exact, and squares neither vanish nor overflow.
+    largest = F.array_max(F.transform("embedding", lambda x: F.abs(x.cast("double"))))
     rows = stored(
         vectors.select(
-            F.col("vec_id").cast("long"), "label", F.col("embedding").cast("array<double>"), F.when(usable, F.unhex(F.sha2(text, 256))).alias("digest")
+            F.col("vec_id").cast("long"),
+            "label",
+            F.col("embedding").cast("array<double>"),
+            F.when(usable, F.pow(F.lit(2.0), F.floor(F.log2(largest)))).alias("scale"),
+            F.when(usable, F.unhex(F.sha2(text, 256))).alias("digest"),
         ),
         "vectors",
     )
-    norm = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda total, x: total + x * x))
+    norm = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda total, x: total + F.pow(x / F.col("scale"), F.lit(2.0))))
     points = stored(
         rows.filter("digest IS NOT NULL")
         .groupBy("label", "digest")
-        .agg(F.min("vec_id").alias("id"), F.count(F.lit(1)).alias("n"), F.first("embedding").alias("embedding"))
-        .select("label", "digest", "id", "n", F.size("embedding").alias("dims"), F.transform("embedding", lambda x: x / norm).alias("vector")),
+        .agg(F.min("vec_id").alias("id"), F.count(F.lit(1)).alias("n"), F.first(F.struct("embedding", "scale", norm.alias("norm"))).alias("raw"))
+        .select(
+            "label",
+            "digest",
+            "id",
+            "n",
+            F.size("raw.embedding").alias("dims"),
+            F.transform("raw.embedding", lambda x: x / F.col("raw.scale") / F.col("raw.norm")).alias("vector"),
+        ),
         "distinct-vectors",
     )
     links = stored(vector_links(points.drop("digest"), cosine), "vector-links")
