@@ -4,6 +4,7 @@ import os
 import random
 import struct
 
+import numpy as np
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -65,6 +66,23 @@ def test_toxicity_of_odd_rows(spark, make_docs, odd_rows):
         assert all(0 <= r["s"] <= 1 for r in scores.collect())
 
 
+def test_toxicity_learns_from_every_label(spark):
+    # Made up for the test: an insult that 40 of 60,000 labelled documents have.
+    toxic = F.col("id") % 1500 == 0
+    rows = spark.range(60_000).select(F.col("id").alias("doc_id"), F.when(toxic, "grubb").otherwise("some plain words").alias("text"), toxic.cast("int").alias("toxic"))
+    reader, _ = toxicity.train_toxicity(rows.drop("toxic"), rows.drop("text"))
+    expected = toxicity.word_weights(np.array([40.0]), np.array([40.0]), 40.5 / 60_001)[0]
+    assert abs(reader.strongest("grubb")[0] - expected) < 1e-4
+
+
+def test_toxicity_weights_equal_those_of_one_matrix(spark):
+    rng = np.random.default_rng(3)
+    strongest = rng.random((500, 3)) * 5
+    toxic = (strongest.sum(axis=1) + rng.normal(size=500) > 9).astype(int)
+    rows = spark.createDataFrame([(int(t), s.tolist()) for t, s in zip(toxic, strongest, strict=True)], "toxic int, strongest array<double>")
+    assert np.allclose(toxicity.fit_strongest(rows), quality.fit_linear(strongest, toxic.astype(float), rounds=30), atol=1e-6)
+
+
 def test_tokens_equal_the_library_and_decode_to_the_text(spark, make_docs, odd_rows):
     library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     vocabulary = byte_pairs.load_vocabulary(spark)

@@ -11,8 +11,10 @@ labelled toxic.
 
 from __future__ import annotations
 
+import operator
 import re
 from collections.abc import Iterator
+from functools import reduce
 from itertools import groupby
 from operator import itemgetter
 
@@ -24,10 +26,9 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.batches import text_slices
 from tillroll.llm.broadcasts import to_workers
-from tillroll.llm.quality import fit_linear
+from tillroll.llm.membership import blocks_for, key_filter, probe
 from tillroll.llm.store import read_table, stored
 
-SAMPLE = 40_000  # labelled documents, on average at most, that the scorer is trained on
 BUCKETS = 1 << 18  # of hashed words
 STEMS = (5, 7)  # word beginnings that are features of their own
 PRIOR = 12.0  # documents' worth of trust in the average before a word counts
@@ -222,27 +223,54 @@ def word_weights(toxic: np.ndarray, total: np.ndarray, share: float) -> np.ndarr
     return np.log(chance / (1 - chance)) - np.log(share / (1 - share))
 
 
-def train_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> tuple[WordReader, np.ndarray]:
+def fit_strongest(rows: DataFrame, ridge: float = 1.0, rounds: int = 12) -> np.ndarray:
+    """Weights of a logistic regression of ``toxic`` on the three values of ``strongest``; the last one is the constant.
+
+    Newton's method: in each round, Spark sums the gradient and the curvature over all rows.
+    """
+    x = [*(F.col("strongest")[i] for i in range(3)), F.lit(1.0)]
+    pairs = [(i, j) for i in range(4) for j in range(i, 4)]
+    w = np.zeros(4)
+    for _ in range(rounds):
+        odds = reduce(operator.add, (value * float(weight) for value, weight in zip(x, w, strict=True)))
+        chance = 1 / (1 + F.exp(-F.greatest(F.lit(-30.0), F.least(F.lit(30.0), odds))))
+        known = rows.select("toxic", "strongest", chance.alias("chance"))
+        error, spread = F.col("toxic") - F.col("chance"), F.col("chance") * (1 - F.col("chance")) + 1e-6
+        sums = known.agg(*[F.sum(v * error) for v in x], *[F.sum(x[i] * x[j] * spread) for i, j in pairs]).first()
+        if sums[0] is None:
+            break
+        curvature = ridge * np.eye(4)
+        for (i, j), value in zip(pairs, sums[4:], strict=True):
+            curvature[i, j] += value
+            curvature[j, i] = curvature[i, j]
+        step = np.linalg.solve(curvature, np.array(sums[:4], float) - ridge * w)
+        w += step
+        if np.abs(step).max() < 1e-9:
+            break
+    return w
+
+
+def train_toxicity(docs: DataFrame, labels: DataFrame) -> tuple[WordReader, np.ndarray]:
     """Word reader and linear weights, from ``labels`` (doc_id, toxic) and the texts they belong to.
 
-    The character model covers all documents; the scorer learns from about
-    ``sample`` labelled ones. Labels without doc_id or value are ignored; of
+    The character model and the common words cover all documents; the scorer learns
+    from every labelled one. Labels without doc_id or value are ignored; of
     several for one document the highest counts.
     """
-    cost = corpus_pair_cost(docs)
-    labels = labels.filter("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    share = min(1.0, sample / max(1, labels.count()))
-    chosen = labels.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(share * (1 << 30)))
-    # The sample is bounded, so its ids and labels can go to every task.
-    texts = docs.filter("text IS NOT NULL").join(F.broadcast(chosen), "doc_id")
+    texts = docs.filter("text IS NOT NULL")
     common = common_words(texts)
-    reader = WordReader(cost, common)
+    reader = WordReader(corpus_pair_cost(docs), common)
+    labels = labels.filter("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
 
     @F.pandas_udf("array<int>")
     def features(texts: pd.Series) -> pd.Series:
         return texts.map(reader.features)
 
-    read = stored(texts.select("toxic", features("text").alias("words")), "toxic-words")
+    # A small filter passes nearly only the labelled texts; their words are hashed before the exact join, which so moves no text.
+    key = F.col("doc_id").cast("string").alias("key")  # ids of different types hash alike
+    blocks = blocks_for(labels.count())
+    likely = probe(texts.select("doc_id", "text", key), "key", key_filter(labels.select(key), "key", blocks=blocks), "labelled", blocks).filter("labelled")
+    read = stored(likely.select("doc_id", features("text").alias("words")).join(labels, "doc_id").select("toxic", "words"), "toxic-words")
     counts = read.select("toxic", F.explode("words").alias("word")).groupBy("word").agg(F.sum("toxic").alias("toxic"), F.count(F.lit(1)).alias("n"))
     size = read.agg(F.count(F.lit(1)).alias("n"), F.sum("toxic").alias("toxic")).first()
     average = ((size["toxic"] or 0) + 0.5) / (size["n"] + 1)
@@ -256,9 +284,8 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) ->
         found = (np.sort(word_weights(toxic[w] - y, total[w] - 1, average))[::-1][:3] for w, y in zip(words, labels, strict=True))
         return pd.Series([[*np.maximum(f, 0), *[0.0] * (3 - len(f))] for f in found])
 
-    rows = read.select("toxic", strongest("words", "toxic").alias("strongest")).toPandas()
-    weights = fit_linear(np.stack(rows["strongest"]), rows["toxic"].to_numpy(float)) if len(rows) else np.zeros(4)
-    return WordReader(cost, common, np.maximum(word_weights(toxic, total, average), 0).astype(np.float32)), weights
+    weights = fit_strongest(stored(read.select("toxic", strongest("words", "toxic").alias("strongest")), "toxic-strongest"))
+    return WordReader(reader.pair_cost, common, np.maximum(word_weights(toxic, total, average), 0).astype(np.float32)), weights
 
 
 def toxicity_score(text: Column, reader: Broadcast, weights: np.ndarray) -> Column:
@@ -273,10 +300,10 @@ def toxicity_score(text: Column, reader: Broadcast, weights: np.ndarray) -> Colu
 
 
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Toxicity of each document; a fifth of the labels is held out for measuring it."""
+    """Toxicity of each document; a fifth of the documents is held out of the training, for measuring it."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
-    reader, weights = train_toxicity(docs, read_table(spark, tables_dir, "labels").filter(~held_out))
+    reader, weights = train_toxicity(docs.filter(~held_out), read_table(spark, tables_dir, "labels").filter(~held_out))
     score = toxicity_score(F.col("text"), to_workers(spark, reader), weights)
     return docs.select("doc_id", held_out.alias("held_out"), score.alias("score")).withColumn(
         "predicted", (F.col("score") >= 0.5).cast("int")
