@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
-from tests.fixtures import EDGE_CSV
+from tests.fixtures import EDGE_CSV, INVOICE_SCHEMA
 from tillroll.functions.csv import csv_fields
+from tillroll.functions.dates import invoice_time
 from tillroll.functions.numbers import whole_number
 from tillroll.operators.prepare import prepare_lines
 from tillroll.operators.sales import kpis
@@ -74,6 +75,18 @@ def test_new_rows_are_added_once(spark):
         assert sorted(map(tuple, found.collect()), key=str) == sorted([*old, ("x ", 1.0), (None, 2.0)], key=str)
 
 
+def test_invoice_times(spark):
+    texts = {"1/7/2024 9:05": "2024-01-07 09:05:00", "01/07/2024 09:05:06": "2024-01-07 09:05:06"}
+    texts |= dict.fromkeys(["!1/7/2024 9:05", "2/30/2024 9:05", "2024-01-07 09:05", "1/7/2024", "1/7/2024 9:05 ", "", None])
+    rows = spark.createDataFrame([(x,) for x in texts], "t string").select("t", invoice_time(F.col("t")).cast("string").alias("time"))
+    assert dict(map(tuple, rows.collect())) == texts
+
+
+def test_an_invoice_time_is_parsed_once(spark):
+    plan = prepare_lines(spark.createDataFrame([], INVOICE_SCHEMA))._jdf.queryExecution().analyzed().toString()
+    assert plan.count("regexp_replace(") == 1 and "RLIKE" not in plan
+
+
 def test_stored_tables_of_a_shop_last(spark):
     tables = data_dir("sf0.001/.")  # a spelling that no other test uses, so the tables are new
     once = dashboard.prepared(spark, tables).count()
