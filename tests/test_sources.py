@@ -2,6 +2,7 @@
 
 import csv
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from tillroll.functions.numbers import whole_number
 from tillroll.operators.prepare import prepare_lines
 from tillroll.operators.sales import kpis
 from tillroll.plans import dashboard, history, sales_load
+from tillroll.sources import sinks
 from tillroll.sources import uploads as up
 from tillroll.sources.sinks import add_new_rows, append_table, replace_path, replace_table
 
@@ -75,6 +77,21 @@ def test_new_rows_are_added_once(spark):
         assert sorted(map(tuple, found.collect()), key=str) == sorted([*old, ("x ", 1.0), (None, 2.0)], key=str)
 
 
+def test_a_large_load_leaves_the_stored_rows_where_they_are(spark, monkeypatch):
+    computed, plans = sinks._computed, []
+    monkeypatch.setattr(sinks, "_computed", lambda df: plans.append(df._jdf.queryExecution().executedPlan().toString()) or computed(df))
+    texts = spark.range(6000).select(F.sha2(F.col("id").cast("string"), 256).alias("text"), "id")
+    replace_table(texts.where("id < 3001"), "sinks_test_large")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", 20_000)  # the load is larger, the rows known already are not
+    try:
+        found = add_new_rows(texts.where("id >= 3000"), "sinks_test_large")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert sorted(r["id"] for r in found.collect()) == list(range(6000))
+    assert re.search("BroadcastHashJoin .*LeftSemi", plans[-1])
+
+
 def test_invoice_times(spark):
     texts = {"1/7/2024 9:05": "2024-01-07 09:05:00", "01/07/2024 09:05:06": "2024-01-07 09:05:06"}
     texts |= dict.fromkeys(["!1/7/2024 9:05", "2/30/2024 9:05", "2024-01-07 09:05", "1/7/2024", "1/7/2024 9:05 ", "", None])
