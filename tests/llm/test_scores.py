@@ -1,8 +1,10 @@
 """Quality, toxicity, tokens and the source mix: held-out accuracy, round trips, expected shares."""
 
+import gc
 import os
 import random
 import struct
+import weakref
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -115,6 +117,19 @@ def test_words_forgotten_are_encoded_alike(monkeypatch):
     assert len(vocabulary.known) + len(vocabulary.known.older) < 12
 
 
+def test_vocabulary_is_freed_as_soon_as_it_is_dropped():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        vocabulary = byte_pairs.ByteLevelVocabulary(file.read())
+    vocabulary.encode("some words")
+    left = weakref.ref(vocabulary)
+    gc.disable()
+    try:
+        del vocabulary
+        assert left() is None
+    finally:
+        gc.enable()
+
+
 def test_source_mix_reaches_its_weights(spark, make_docs):
     docs = make_docs([(i, f"t{i}") for i in range(6000)], "big").union(make_docs([(i, f"u{i}") for i in range(2000)], "small"))
     mixed = source_mix.mix_sources(docs, source_mix.source_rates(docs, {"big": 1, "small": 3}))

@@ -16,7 +16,8 @@ from __future__ import annotations
 import json
 import os
 import struct
-from collections.abc import Callable
+from array import array
+from collections.abc import Iterator
 from pathlib import Path
 
 import pyarrow as pa
@@ -30,6 +31,7 @@ from tillroll.llm.store import read_table
 #: How the tokenizer cuts a text into words before merging bytes.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 KNOWN_WORDS = 100_000  # encoded words after which a worker forgets those not met since the last time
+PIECE = 500  # texts whose results leave a worker together
 NEVER = 1 << 30
 
 
@@ -44,23 +46,11 @@ def byte_letters() -> list[str]:
     return [chr(b if b in printable else next(others)) for b in range(256)]
 
 
-class EncodedWords(dict):
-    """Packed ids by word. A word in neither this nor the ``older`` memory is encoded.
+class KnownWords(dict):
+    """Packed ids by word, and the ``older`` words that are forgotten next."""
 
-    Words are remembered unless they are long.
-    """
-
-    def __init__(self, encode_word: Callable[[str], list[int]], older: dict[str, bytes]):
-        self.encode_word, self.older = encode_word, older
-
-    def __missing__(self, word: str) -> bytes:
-        packed = self.older.get(word)
-        if packed is None:
-            ids = self.encode_word(word)
-            packed = struct.pack(f"<{len(ids)}I", *ids)
-        if len(word) < 100:
-            self[word] = packed
-        return packed
+    def __init__(self, older: dict[str, bytes]):
+        self.older = older
 
 
 class ByteLevelVocabulary:
@@ -74,19 +64,16 @@ class ByteLevelVocabulary:
         self.special = {t["content"]: t["id"] for t in model["added_tokens"]}
         self.size = size = 1 + max([*self.ids.values(), *self.special.values()])
         self.merges: dict[tuple[int, int], int] = {}
-        # For each token: the tokens at its right and left edge while it is built,
-        # each with the rank of the merge that ends it.
-        self.right = [((i, NEVER),) for i in range(size)]
-        self.left = [((i, NEVER),) for i in range(size)]
+        # For each token: the two that make it, if any, and the rank of their merge.
+        self.first, self.second, self.made = (array("i", [nothing]) * size for nothing in (-1, -1, NEVER))
         self.unreachable: set[int] = set()
         for rank, pair in enumerate(model["model"]["merges"]):
             first, second = pair.split(" ") if isinstance(pair, str) else pair
             a, b, whole = self.ids[first], self.ids[second], self.ids[first + second]
             self.merges[a, b] = rank
-            if len(self.right[whole]) > 1:
+            if self.first[whole] >= 0:
                 raise ValueError(f"two merges make the token {first + second!r}")
-            self.right[whole] = ((whole, NEVER), (b, rank), *self.right[b][1:])
-            self.left[whole] = ((whole, NEVER), (a, rank), *self.left[a][1:])
+            self.first[whole], self.second[whole], self.made[whole] = a, b, rank
             if {a, b} & self.unreachable or self._crossed(a, b, rank):
                 self.unreachable.add(whole)
         to_byte = {letter: b for b, letter in enumerate(letters)}
@@ -98,12 +85,20 @@ class ByteLevelVocabulary:
         self._ready = False
 
     def _crossed(self, a: int, b: int, before: int = NEVER) -> bool:
-        """Whether a merge across the border of ``a`` and ``b`` comes first."""
-        for x, x_ends in self.right[a]:
-            for y, y_ends in self.left[b]:
+        """Whether a merge across the border of ``a`` and ``b`` comes first.
+
+        Goes through the tokens at the right edge of ``a`` and the left edge of ``b``
+        while they are built, each with the rank of the merge that ends it.
+        """
+        x, x_ends = a, NEVER
+        while x >= 0:
+            y, y_ends = b, NEVER
+            while y >= 0:
                 rank = self.merges.get((x, y), NEVER)
                 if rank < min(x_ends, before) and rank <= y_ends:
                     return True
+                y, y_ends = self.first[y], self.made[y]
+            x, x_ends = self.second[x], self.made[x]
         return False
 
     def _prepare(self) -> None:
@@ -117,7 +112,7 @@ class ByteLevelVocabulary:
                 self.automaton.add_word(token, (i, len(token)))
         self.automaton.make_automaton()
         self.fits: dict[int, bool] = {}  # by first id * size + second id
-        self.known = EncodedWords(self.encode_word, {})
+        self.known = KnownWords({})
         self._ready = True
 
     def encode_word(self, word: str) -> list[int]:
@@ -145,11 +140,22 @@ class ByteLevelVocabulary:
             at -= len(self.bytes[last[at]])
         return ids[::-1]
 
+    def _learn(self, word: str) -> bytes:
+        """Packed ids of a word that is not among the known ones; it is remembered unless it is long."""
+        packed = self.known.older.get(word)
+        if packed is None:
+            ids = self.encode_word(word)
+            packed = struct.pack(f"<{len(ids)}I", *ids)
+        if len(word) < 100:
+            self.known[word] = packed
+        return packed
+
     def _packed(self, text: str) -> bytes:
-        packed = b"".join(map(self.known.__getitem__, self.words.findall(text)))
-        if len(self.known) > KNOWN_WORDS:
-            self.known.older = {}
-            self.known = EncodedWords(self.encode_word, self.known)
+        known = self.known
+        packed = b"".join([known.get(word) or self._learn(word) for word in self.words.findall(text)])
+        if len(known) > KNOWN_WORDS:
+            known.older = {}
+            self.known = KnownWords(known)
         if len(self.fits) > 2 * KNOWN_WORDS:
             self.fits.clear()
         return packed
@@ -197,15 +203,17 @@ def round_trip(text: Column, vocabulary: Broadcast) -> Column:
     """A struct of each text's packed ``ids`` and the ``text`` decoded from them; null counts as empty.
 
     One worker does both, so the vocabulary is held once and ids do not travel back and forth.
-    Texts leave the Arrow batch one at a time.
+    Results leave in pieces, so a worker holds little besides a batch of texts.
     """
 
     @F.arrow_udf("ids binary, text string")
-    def both(texts: pa.Array) -> pa.Array:
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokens = vocabulary.value
-        ids = [tokens.encode(t.as_py()) for t in texts]
-        decoded = pa.array(map(tokens.decode, ids), pa.string())
-        return pa.StructArray.from_arrays([pa.array(ids, pa.binary()), decoded], ["ids", "text"])
+        for texts in batches:
+            for start in range(0, len(texts), PIECE):
+                ids = [tokens.encode(t.as_py()) for t in texts[start : start + PIECE]]
+                decoded = pa.array(map(tokens.decode, ids), pa.string())
+                yield pa.StructArray.from_arrays([pa.array(ids, pa.binary()), decoded], ["ids", "text"])
 
     return both(F.coalesce(text, F.lit("")))
 

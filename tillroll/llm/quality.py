@@ -14,7 +14,7 @@ from __future__ import annotations
 import operator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -120,13 +120,14 @@ def train_quality(docs: DataFrame, sample: int = SAMPLE) -> np.ndarray:
     by a hash of the text, so that copies count once. Without any documents the weights are zero.
     """
 
-    @F.pandas_udf("int")
-    def vote(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: votes(text_signals(t)[0]))
+    # Texts leave the Arrow batch one at a time, here and in the score.
+    @F.arrow_udf("int")
+    def vote(texts: pa.Array) -> pa.Array:
+        return pa.array((votes(text_signals(t.as_py())[0]) for t in texts), pa.int32())
 
-    @F.pandas_udf("array<float>")
-    def describe(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: hashed_features(*text_signals(t)))
+    @F.arrow_udf("array<float>")
+    def describe(texts: pa.Array) -> pa.Array:
+        return pa.array((hashed_features(*text_signals(t.as_py())).astype(np.float32) for t in texts), pa.list_(pa.float32()))
 
     text = F.coalesce("text", F.lit(""))
     counts = {r["votes"]: r["count"] for r in docs.select(vote(text).alias("votes")).groupBy("votes").count().collect()}  # 64 at most
@@ -144,9 +145,10 @@ def train_quality(docs: DataFrame, sample: int = SAMPLE) -> np.ndarray:
 def quality_score(text: Column, weights: np.ndarray) -> Column:
     """Probability that a text is prose; null counts as empty."""
 
-    @F.pandas_udf("double")
-    def score(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: float(1 / (1 + np.exp(-np.clip(hashed_features(*text_signals(t)) @ weights[:-1] + weights[-1], -30, 30)))))
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        odds = (hashed_features(*text_signals(t.as_py())) @ weights[:-1] + weights[-1] for t in texts)
+        return pa.array((float(1 / (1 + np.exp(-np.clip(o, -30, 30)))) for o in odds), pa.float64())
 
     return score(F.coalesce(text, F.lit("")))
 
