@@ -77,6 +77,15 @@ def test_toxicity_learns_from_every_label(spark):
     assert abs(reader.strongest("grubb")[0] - expected) < 1e-4
 
 
+def test_packed_words_are_small_and_come_back():
+    rng = np.random.default_rng(4)
+    for n in (0, 1, 2, 600, 20_000):
+        words = rng.choice(toxicity.BUCKETS, n, replace=False).tolist()
+        packed = toxicity.packed_words(words)
+        assert toxicity.unpacked_words(packed).tolist() == sorted(words)
+        assert len(packed) < 20 + 2 * n  # four bytes a word before packing
+
+
 def test_toxicity_weights_equal_those_of_one_matrix(spark):
     rng = np.random.default_rng(3)
     strongest = rng.random((500, 3)) * 5

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import operator
 import re
+import zlib
 from collections.abc import Iterator
 from functools import reduce
 from itertools import groupby
@@ -187,6 +188,18 @@ class WordReader:
         return (sorted(self._values(text), reverse=True) + [0.0] * 3)[:3]
 
 
+def packed_words(words: list[int]) -> bytes:
+    """Distinct hashed words in less than half the space: the gaps between them in order, compressed byte by byte."""
+    gaps = np.diff(np.sort(np.array(words, "<u4")), prepend=np.uint32(0))
+    return zlib.compress(gaps.view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
+
+
+def unpacked_words(packed: bytes) -> np.ndarray:
+    """The hashed words behind ``packed_words``, in order."""
+    gaps = np.frombuffer(zlib.decompress(packed), np.uint8).reshape(4, -1).T
+    return np.cumsum(np.ascontiguousarray(gaps).view("<u4").ravel(), dtype=np.int64)
+
+
 def corpus_pair_cost(docs: DataFrame) -> np.ndarray:
     """Character model: cost of each letter after another, counted over all texts."""
 
@@ -262,16 +275,26 @@ def train_toxicity(docs: DataFrame, labels: DataFrame) -> tuple[WordReader, np.n
     reader = WordReader(corpus_pair_cost(docs), common)
     labels = labels.filter("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
 
-    @F.pandas_udf("array<int>")
+    @F.pandas_udf("binary")
     def features(texts: pd.Series) -> pd.Series:
-        return texts.map(reader.features)
+        return texts.map(lambda t: packed_words(reader.features(t)))
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        toxic, total = np.zeros(BUCKETS), np.zeros(BUCKETS, np.int64)
+        for batch in batches:
+            for label, packed in zip(batch["toxic"], batch["words"], strict=True):
+                words = unpacked_words(packed)
+                toxic[words] += label
+                total[words] += 1
+        met = np.flatnonzero(total)
+        yield pd.DataFrame({"word": met, "toxic": toxic[met], "n": total[met]})
 
     # A small filter passes nearly only the labelled texts; their words are hashed before the exact join, which so moves no text.
     key = F.col("doc_id").cast("string").alias("key")  # ids of different types hash alike
     blocks = blocks_for(labels.count())
     likely = probe(texts.select("doc_id", "text", key), "key", key_filter(labels.select(key), "key", blocks=blocks), "labelled", blocks).filter("labelled")
     read = stored(likely.select("doc_id", features("text").alias("words")).join(labels, "doc_id").select("toxic", "words"), "toxic-words")
-    counts = read.select("toxic", F.explode("words").alias("word")).groupBy("word").agg(F.sum("toxic").alias("toxic"), F.count(F.lit(1)).alias("n"))
+    counts = read.mapInPandas(count, "word int, toxic double, n long").groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("n").alias("n"))
     size = read.agg(F.count(F.lit(1)).alias("n"), F.sum("toxic").alias("toxic")).first()
     average = ((size["toxic"] or 0) + 0.5) / (size["n"] + 1)
     toxic, total = np.zeros(BUCKETS), np.zeros(BUCKETS)
@@ -281,7 +304,8 @@ def train_toxicity(docs: DataFrame, labels: DataFrame) -> tuple[WordReader, np.n
     @F.pandas_udf("array<double>")
     def strongest(words: pd.Series, labels: pd.Series) -> pd.Series:
         # A document's own label must not speak for its words.
-        found = (np.sort(word_weights(toxic[w] - y, total[w] - 1, average))[::-1][:3] for w, y in zip(words, labels, strict=True))
+        known = zip(map(unpacked_words, words), labels, strict=True)
+        found = (np.sort(word_weights(toxic[w] - y, total[w] - 1, average))[::-1][:3] for w, y in known)
         return pd.Series([[*np.maximum(f, 0), *[0.0] * (3 - len(f))] for f in found])
 
     weights = fit_strongest(stored(read.select("toxic", strongest("words", "toxic").alias("strongest")), "toxic-strongest"))
