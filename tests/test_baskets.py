@@ -69,3 +69,16 @@ def test_every_pair_of_a_basket_is_counted_once(spark):
     row = spark.createDataFrame([(list(range(450)),)], "products array<long>")
     pairs = baskets._pair_counts(row).collect()
     assert {(r["a"], r["b"]) for r in pairs} == set(combinations(range(450), 2)) and {r["baskets"] for r in pairs} == {1}
+
+
+def test_offers_are_picked_without_a_row_for_each_candidate(spark, monkeypatch):
+    codes = [f"p{i:02}" for i in range(30)]
+    rows = [(f"i{k}", codes[(k * j) % 30], None, 1, k % 11) for k in range(90) for j in range(1, k % 6 + 2)]
+    lines = _lines(spark, rows)
+    rules = baskets.basket_rules(lines).localCheckpoint()
+    whole = baskets.product_recommendations(lines, rules)
+    plan = whole._jdf.queryExecution().optimizedPlan().toString()
+    assert "Generate" not in plan
+    monkeypatch.setattr(baskets, "CELLS", 1)  # one customer at a time
+    assert sorted(whole.collect()) == sorted(baskets.product_recommendations(lines, rules).collect())
+    assert whole.count() > 11

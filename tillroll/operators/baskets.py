@@ -9,7 +9,8 @@ per basket is bounded as well.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.ranking import ordinal_rank
@@ -19,21 +20,13 @@ from tillroll.session import checkpointed
 ONE_IN = 1000  # a pair counts if at least one basket in so many holds it
 OFFERS = 10  # recommendations for a customer
 BLOCK = 200  # products of a basket that are paired in one row
+CELLS = 4_000_000  # rules that a task looks at in one go
 
 
 def _bought(prepared: DataFrame) -> DataFrame:
     return prepared.where((F.col("Quantity") > 0) & F.col("StockCode").isNotNull())
 
 
-def _pairs_of(left: Column, right: Column) -> Column:
-    """Every pair of an entry of ``left`` and a larger one of ``right``."""
-    return F.flatten(
-        F.transform(
-            left, lambda a: F.transform(F.filter(right, lambda b: b > a), lambda b: F.struct(a.alias("a"), b.alias("b")))
-        )
-    )
-
-
 def _pair_counts(baskets: DataFrame) -> DataFrame:
     """Baskets that hold both ``a`` and ``b``, from one row per basket with its sorted ``products``.
 
@@ -47,7 +40,9 @@ def _pair_counts(baskets: DataFrame) -> DataFrame:
     cut = blocks.select(*[F.slice("products", side, BLOCK).alias(side) for side in ("left", "right")])
     return (
         cut.repartition(F.xxhash64("left", "right"))
-        .select(F.inline(_pairs_of(F.col("left"), F.col("right"))))
+        .select("right", F.explode("left").alias("a"))
+        .select("a", F.explode("right").alias("b"))
+        .where(F.col("b") > F.col("a"))
         .groupBy("a", "b")
         .agg(F.count(F.lit(1)).alias("baskets"))
     )
@@ -61,7 +56,7 @@ def basket_rules(prepared: DataFrame, one_in: int = ONE_IN) -> DataFrame:
     A basket holds a product once, whatever the number of lines.
     """
     items = checkpointed(_bought(prepared).where(F.col("InvoiceNo").isNotNull()).select("InvoiceNo", "StockCode").distinct())
-    n = items.select(F.count_distinct("InvoiceNo")).scalar()
+    n = F.lit(items.select(F.count_distinct("InvoiceNo")).first()[0])
     enough = F.col("baskets") * one_in >= n
     frequent = items.groupBy("StockCode").agg(F.count(F.lit(1)).alias("baskets")).where(enough)
     # Short numbers stand for the codes while pairs are counted; they must not change in between.
@@ -88,38 +83,69 @@ def basket_rules(prepared: DataFrame, one_in: int = ONE_IN) -> DataFrame:
     )
 
 
+def _first_offers(ids, bought, also_bought, n: int):
+    """The function for ``mapInPandas`` that finds the ``n`` best offers of each customer.
+
+    ``ids`` are all products in order; ``bought`` and ``also_bought`` hold each rule's
+    products as positions in it, best rule first. The function refers to nothing in this
+    package, so Spark ships it to the Python workers by value.
+    """
+    rules, width = len(bought), len(ids)
+    place = np.argsort(bought, kind="stable")  # each product's rules side by side, best first
+    start = np.searchsorted(bought[place], np.arange(width + 1))
+    at_once = max(1, CELLS // max(rules, width, 1))
+
+    def offers(batches):
+        import pandas as pd
+
+        for batch in batches:
+            for first in range(0, len(batch), at_once):
+                part = batch.iloc[first : first + at_once]
+                who = np.repeat(np.arange(len(part)), part["own"].map(len))
+                own = np.searchsorted(ids, np.concatenate(part["own"].to_numpy()))
+                many = start[own + 1] - start[own]
+                found = place[np.repeat(start[own] - np.cumsum(many) + many, many) + np.arange(many.sum())]
+                # one row per customer, one column per product: the best rule that offers it
+                best = np.full(len(part) * width, rules)
+                np.minimum.at(best, np.repeat(who, many) * width + also_bought[found], found)
+                best[who * width + own] = rules
+                best = np.partition(best.reshape(-1, width), min(n, width) - 1, axis=1)[:, :n]
+                best.sort(axis=1)
+                row, rank = np.nonzero(best < rules)
+                yield pd.DataFrame(
+                    {"CustomerID": part["CustomerID"].to_numpy()[row], "rank": rank + 1, "place": best[row, rank] + 1}
+                )
+
+    return offers
+
+
 def product_recommendations(prepared: DataFrame, rules: DataFrame, n: int = OFFERS) -> DataFrame:
     """The ``n`` products each customer is most likely to add to what they buy already.
 
     A product is as good as its best rule from one of the customer's own products.
     All rules are ranked once, in the order in which customers are to see them, so
-    that a rule's rank alone decides everything after that. Of each product's rules
-    only the first ``n``, plus one for each product the customer owns, are looked at:
-    whatever comes later has ``n`` better products before it that the customer does
-    not own.
+    that a rule's rank alone decides everything after that. There are few rules,
+    however many baskets (see above), so every task gets them all, as numbers, and
+    picks a customer's offers from one row with their products.
     """
     ranked = ordinal_rank(rules, [F.col("confidence").desc(), F.col("also_bought").asc(), F.col("bought").asc()], "place")
-    lists = ranked.groupBy(F.col("bought").alias("StockCode")).agg(
-        F.sort_array(F.collect_list(F.struct("place", "also_bought"))).alias("offers")
-    )
+    codes = ranked.select(F.explode(F.array("bought", "also_bought")).alias("StockCode")).distinct()
+    codes = checkpointed(codes.withColumn("id", F.monotonically_increasing_id()))
+    numbered = ranked
+    for side in ("bought", "also_bought"):
+        numbered = numbered.join(codes.select(F.col("StockCode").alias(side), F.col("id").alias(f"_{side}")), side)
+    table = numbered.select("place", "_bought", "_also_bought").toArrow().sort_by("place")
+    ids = np.sort(codes.select("id").toArrow()["id"].to_numpy())
+    sides = [np.searchsorted(ids, table[side].to_numpy()) for side in ("_bought", "_also_bought")]
     own = (
         _bought(prepared)
-        .select("CustomerID", "StockCode")
+        .join(codes, "StockCode")
+        .select("CustomerID", "id")
         .distinct()
-        .withColumn("owned", F.count(F.lit(1)).over(Window.partitionBy("CustomerID")).cast("int"))
-    )
-    candidates = own.join(lists, "StockCode").select("CustomerID", F.inline(F.slice("offers", F.lit(1), F.col("owned") + n)))
-    # Own products join the candidates without a place, so both meet in one aggregation.
-    marks = own.select("CustomerID", F.lit(None).cast("bigint").alias("place"), F.col("StockCode").alias("also_bought"))
-    best = (
-        candidates.unionByName(marks)
-        .groupBy("CustomerID", "also_bought")
-        .agg(F.min("place").alias("place"), F.max(F.col("place").isNull()).alias("own"))
-        .where(~F.col("own"))
+        .groupBy("CustomerID")
+        .agg(F.collect_list("id").alias("own"))
     )
-    top = best.select(
-        "CustomerID", "place", F.row_number().over(Window.partitionBy("CustomerID").orderBy("place")).alias("rank")
-    ).where(F.col("rank") <= n)
+    top = own.mapInPandas(_first_offers(ids, *sides, n), "CustomerID bigint, rank int, place bigint")
     names = stock_code_revenue(prepared).select("StockCode", "Description")
     offers = ranked.select("place", F.col("also_bought").alias("StockCode"), F.col("bought").alias("because"), "confidence")
     return top.join(offers.join(names, "StockCode", "left"), "place").select(
